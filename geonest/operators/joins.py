@@ -1,0 +1,46 @@
+"""Dimension joins with a size-checked broadcast.
+
+A dimension is broadcast only after its row count has been measured and found
+under a bound; a larger one is joined normally and AQE chooses between
+broadcast and sort-merge from runtime statistics.  Counting a dimension is one
+cheap aggregate over a small table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) we hand to every executor as a broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``limit`` rows."""
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
+
+
+def lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: Column | str | Sequence[str],
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Decorate ``fact`` with ``dim`` columns, keeping unmatched fact rows."""
+    return fact.join(sized_broadcast(dim, limit), on, "left")
+
+
+def star(
+    fact: DataFrame,
+    dims: Sequence[tuple[DataFrame, Column | str | Sequence[str]]],
+    how: str = "inner",
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``fact`` to each dimension in turn (star or snowflake chain)."""
+    out = fact
+    for dim, on in dims:
+        out = out.join(sized_broadcast(dim, limit), on, how)
+    return out
