@@ -67,3 +67,29 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
     best = df.orderBy(*order).limit(k)
     # At most k rows remain, so one window partition is bounded by k.
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def rank_at_most(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    k: int,
+    salt_col: str,
+    salts: int = 64,
+    name: str = "rank",
+) -> DataFrame:
+    """Rows whose ``rank()`` by ``value`` descending within ``groups`` is at most ``k``.
+
+    Equal values share a rank and the next rank skips (1, 1, 3).  A group can
+    be very large, so ranking runs in two steps: first within (group, salt
+    bucket), keeping bucket ranks up to k -- every row of global rank <= k has
+    bucket rank <= k, and so do all rows above it -- then within the group over
+    the few survivors, which gives their exact global rank.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts))
+    salted = df.withColumn("_salt", bucket)
+    in_bucket = Window.partitionBy(*groups, "_salt").orderBy(F.col(value).desc())
+    survivors = salted.withColumn("_r", F.rank().over(in_bucket)).where(F.col("_r") <= k)
+    in_group = Window.partitionBy(*groups).orderBy(F.col(value).desc())
+    ranked = survivors.withColumn(name, F.rank().over(in_group).cast("int"))
+    return ranked.where(F.col(name) <= k).drop("_salt", "_r")
