@@ -1,0 +1,71 @@
+"""Frequent-item summaries with bounded memory (Misra-Gries).
+
+Each task keeps at most ``k`` counters over the values it reads: when a new
+batch of counts pushes the summary past ``k`` entries, the (k+1)-th largest
+count is subtracted from every counter and non-positive ones are dropped.  A
+counter then underestimates its value's true count by at most n/(k+1), n being
+the rows the task read.  Summing the summaries of all tasks (a tiny aggregate)
+gives counters that underestimate by at most N/(k+1) over all N rows, so with
+``k = 2000`` every count is within 0.0005 N.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Stand-in for a null value inside the pandas summary (never a real key).
+_NULL_KEY = "\x00<null>"
+
+
+def _prune(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {key: c - cut for key, c in counts.items() if c - cut > 0}
+
+
+def _summarise(k: int, column: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for pdf in batches:
+            vc = pdf[column].fillna(_NULL_KEY).value_counts()
+            for key, c in vc.items():
+                counts[key] = counts.get(key, 0) + int(c)
+            counts = _prune(counts, k)
+        keys = [None if key == _NULL_KEY else key for key in counts]
+        yield pd.DataFrame({"value": keys, "count": list(counts.values())})
+
+    return run
+
+
+def misra_gries(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """(value, count) lower-bound counters for the frequent values of a string column."""
+    schema = T.StructType(
+        [T.StructField("value", T.StringType()), T.StructField("count", T.LongType())]
+    )
+    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summarise(k, column), schema
+    )
+    return partial.groupBy("value").agg(F.sum("count").alias("count"))
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
+    """Values holding at least ``share`` of the rows, with estimated counts and shares.
+
+    Every value at or above the share is reported; a reported value's true
+    share is at least ``share - 1/(k+1)``.
+    """
+    n = df.count()
+    summary = misra_gries(df, column, k)
+    threshold = share * n - n / (k + 1)
+    found = summary.where(F.col("count") >= F.lit(threshold))
+    return found.select(
+        F.col("value").alias(column),
+        F.col("count").cast("bigint").alias("est_records"),
+        (F.col("count") / F.lit(n if n else 1)).alias("est_share"),
+    )
