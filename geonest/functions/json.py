@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,3 +99,15 @@ def encode_row(cols: Iterable[str]) -> Column:
 def ddl(dtype: T.DataType) -> str:
     """A type as the DDL string ``try_variant_get`` takes."""
     return dtype.simpleString()
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a one-row-per-row generator, so its columns are computed once.
+
+    Catalyst pushes a filter below a projection by inlining the projected
+    expressions into the condition; for a parse (a VARIANT or CSV parse
+    referenced by many fields) that evaluates the parse again for every
+    reference.  A filter cannot move below a generator whose output it reads,
+    so later filters on parsed fields see the computed values.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Stand-in for a null value inside the pandas summary (never a real key).
+# Stand-in for a null value inside a summary (never a real key).
 _NULL_KEY = "\x00<null>"
 
 
@@ -30,15 +31,18 @@ def _prune(counts: dict, k: int) -> dict:
 
 
 def _summarise(k: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = {}
-        for pdf in batches:
-            vc = pdf[column].fillna(_NULL_KEY).value_counts()
-            for key, c in vc.items():
-                counts[key] = counts.get(key, 0) + int(c)
+        for batch in batches:
+            values = batch.column(column).fill_null(_NULL_KEY)
+            vc = pc.value_counts(values)
+            for key, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+                counts[key] = counts.get(key, 0) + c
             counts = _prune(counts, k)
         keys = [None if key == _NULL_KEY else key for key in counts]
-        yield pd.DataFrame({"value": keys, "count": list(counts.values())})
+        yield pa.RecordBatch.from_pydict(
+            {"value": pa.array(keys, pa.string()), "count": pa.array(list(counts.values()), pa.int64())}
+        )
 
     return run
 
@@ -48,7 +52,7 @@ def misra_gries(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     schema = T.StructType(
         [T.StructField("value", T.StringType()), T.StructField("count", T.LongType())]
     )
-    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+    partial = df.select(F.col(column).cast("string").alias(column)).mapInArrow(
         _summarise(k, column), schema
     )
     return partial.groupBy("value").agg(F.sum("count").alias("count"))

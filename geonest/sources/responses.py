@@ -52,8 +52,10 @@ def with_body_checks(responses: DataFrame, ok_status: int = 200) -> DataFrame:
     (not a success), ``unparseable``, ``not_array`` or ``type``.
     """
     v = J.parse(F.col("body"))
-    staged = responses.withColumn("_v", v).withColumn(
-        "_elements", F.try_variant_get(F.col("_v"), "$", "array<variant>")
+    staged = J.computed_once(
+        responses.withColumn("_v", v).withColumn(
+            "_elements", F.try_variant_get(F.col("_v"), "$", "array<variant>")
+        )
     )
     parsed_array = (F.col("http_status") == ok_status) & F.col("_elements").isNotNull()
     bad_ints = F.exists(F.col("_elements"), _element_has_bad_int)

@@ -65,7 +65,7 @@ def _int(v: Column, name: str, lo: int, hi: int, type_: str) -> Column:
 def with_decode(records: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed value), ``reason`` and the decoded payload fields."""
     v = F.col("_v")
-    parsed = records.withColumn("_v", J.parse(F.col("record_value")))
+    parsed = J.computed_once(records.withColumn("_v", J.parse(F.col("record_value"))))
     op_raw, et_raw = J.get(v, "$.op"), J.get(v, "$.event_time")
     agg_raw, mun_raw = J.get(v, "$.aglomeracao_id"), J.get(v, "$.municipio_id")
     op = F.when(J.is_string(op_raw), J.get(v, "$.op", "string"))
