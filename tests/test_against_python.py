@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-import python_reference as ref
+import brute_force as ref
 from compare import norm, spark_bag
 
 from geonest.plans import dimensions, graph, loads, logs, responses, search, snapshots, statistics, topics
