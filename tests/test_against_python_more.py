@@ -281,3 +281,36 @@ def test_limited_outputs_are_sub_multisets(spark, data):
 def test_municipality_dimension_law(spark, data):
     got = dimensions.municipality_dimension_build(spark, data)
     assert got.count() == got.select("municipio_id").distinct().count()
+
+
+def test_log_top_messages(spark, data):
+    import re
+
+    counts, errors = Counter(), Counter()
+    for r in ref.log_records(data):
+        template = None if r["event"] is None else re.sub(r"[0-9]+", "#", r["event"])
+        counts[template] += 1
+        errors[template] += r["level"] == "error"
+    ordered = sorted(counts, key=lambda t: (-counts[t], t is None, t or ""))[:10]
+    expected = [(i + 1, t, counts[t], errors[t]) for i, t in enumerate(ordered)]
+    from geonest.plans import logs
+
+    assert spark_bag(logs.log_top_messages(spark, data)) == bag(expected)
+
+
+def test_region_population_share(spark, data):
+    facts = ref.facts(data)
+    states = ref.municipality_states(data)
+    units = {u["uf_id"]: u["regiao_id"] for u in ref.rows(data, "federal_units")}
+    regions = {r["regiao_id"]: r["nome"] for r in ref.rows(data, "macro_regions")}
+    totals = defaultdict(int)
+    for (mid, ano), (pop, _) in facts.items():
+        uf = states.get(mid)
+        if pop is None or mid is None or uf not in units or units[uf] not in regions:
+            continue
+        totals[(ano, units[uf])] += pop
+    per_year = defaultdict(int)
+    for (ano, _), v in totals.items():
+        per_year[ano] += v
+    expected = [(ano, rid, regions[rid], v, v / per_year[ano]) for (ano, rid), v in totals.items()]
+    assert spark_bag(statistics.region_population_share(spark, data)) == bag(expected)
