@@ -4,9 +4,9 @@ The graph links municipalities to agglomerations (``member_of``) and states
 (``in_state``), and states to regions (``in_region``).  Connected components
 of municipalities (linked through shared agglomerations) are found by min-label
 propagation over the bipartite municipality-agglomeration edges: each round is
-two partial aggregates (min label per agglomeration, then per municipality)
-and one join, so a very large agglomeration is combined map-side instead of
-gathered in one task.  Each round's labels are checkpointed to the shared
+two partial aggregates (min label per agglomeration, then per municipality),
+a join, and a pointer jump, so a very large agglomeration is combined map-side
+instead of gathered in one task.  Each round's labels are checkpointed to the shared
 checkpoint folder to cut lineage, and rounds stop when no label changes.
 """
 
@@ -72,9 +72,17 @@ def connected_components(
     for _ in range(max_rounds):
         group_min = pairs.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
         offered = pairs.join(group_min, group).groupBy(node).agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
+        proposed = labels.join(offered, node, "left").select(
+            node, F.least(F.col("label"), F.coalesce("offer", F.col("label"))).alias("_new"), "label"
+        )
+        # Pointer jumping: a node also takes the label of its label, which
+        # halves label chains each round (rounds grow with the log of the
+        # diameter, not the diameter).  Labels stay inside the component.
+        hop = proposed.select(F.col(node).alias("_via"), F.col("_new").alias("_hop"))
+        updated = proposed.join(hop, proposed["_new"] == hop["_via"], "left").select(
+            node,
+            F.least(F.col("_new"), F.coalesce("_hop", F.col("_new"))).alias("label"),
+            (F.least(F.col("_new"), F.coalesce("_hop", F.col("_new"))) < F.col("label")).alias("_changed"),
         ).checkpoint(eager=True)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
