@@ -86,6 +86,16 @@ def array_or_empty(v: Column, path: str = "$") -> Column:
     return F.coalesce(F.try_variant_get(v, path, "array<variant>"), F.array().cast("array<variant>"))
 
 
+def fields_of(v: Column, names) -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANTs, in one walk.
+
+    A missing key gives a null field, a JSON null a VARIANT null; keys match
+    case-sensitively.  Null when ``v`` is not an object.
+    """
+    struct_type = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+    return F.try_variant_get(v, "$", struct_type)
+
+
 def object_keys(v: Column) -> Column:
     """Keys of a JSON object (null when ``v`` is not an object)."""
     return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))

@@ -52,53 +52,65 @@ def iso_utc_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC), text.try_cast("timestamp"))
 
 
-def _text(v: Column, name: str) -> Column:
-    raw = J.get(v, f"$.{name}")
-    return F.when(J.is_string(raw), J.get(v, f"$.{name}", "string"))
+PAYLOAD_FIELDS = (
+    "op", "event_time", "aglomeracao_id", "aglomeracao_nome", "municipio_id", "municipio_nome",
+    "uf_id", "uf_sigla", "populacao", "area_km2",
+)
+
 
+def _text(field: Column) -> Column:
+    return F.when(J.is_string(field), F.try_variant_get(field, "$", "string"))
 
-def _int(v: Column, name: str, lo: int, hi: int, type_: str) -> Column:
-    raw = J.get(v, f"$.{name}")
-    return F.when(J.is_integer(raw, lo, hi), J.get(v, f"$.{name}", type_))
+
+def _int(field: Column, lo: int, hi: int, type_: str) -> Column:
+    return F.when(J.is_integer(field, lo, hi), F.try_variant_get(field, "$", type_))
 
 
 def with_decode(records: DataFrame) -> DataFrame:
-    """Add ``_v`` (parsed value), ``reason`` and the decoded payload fields."""
-    v = F.col("_v")
+    """Add ``reason`` and the decoded payload fields (the payload is walked once)."""
     parsed = J.computed_once(records.withColumn("_v", J.parse(F.col("record_value"))))
-    op_raw, et_raw = J.get(v, "$.op"), J.get(v, "$.event_time")
-    agg_raw, mun_raw = J.get(v, "$.aglomeracao_id"), J.get(v, "$.municipio_id")
-    op = F.when(J.is_string(op_raw), J.get(v, "$.op", "string"))
-    event_time = F.when(J.is_string(et_raw), iso_utc_timestamp(J.get(v, "$.event_time", "string")))
-    missing = ~(J.is_present(op_raw) & J.is_present(et_raw) & J.is_present(agg_raw) & J.is_present(mun_raw))
+    fields = parsed.select("*", J.is_object(F.col("_v")).alias("_obj"), J.fields_of(F.col("_v"), PAYLOAD_FIELDS).alias("_p"))
+
+    def f(name: str) -> Column:
+        return F.col(f"_p.{name}")
+
+    op = F.when(J.is_string(f("op")), F.try_variant_get(f("op"), "$", "string"))
+    event_time = F.when(J.is_string(f("event_time")), iso_utc_timestamp(F.try_variant_get(f("event_time"), "$", "string")))
+    required = ("op", "event_time", "aglomeracao_id", "municipio_id")
+    missing = ~F.coalesce(
+        F.col("_p").isNotNull() & F.expr(" AND ".join(
+            f"(_p.`{n}` IS NOT NULL AND NOT is_variant_null(_p.`{n}`))" for n in required)),
+        F.lit(False),
+    )
     wrong_type = (
         ~F.coalesce(op.isin(*OPS), F.lit(False))
         | event_time.isNull()
-        | ~J.is_string(agg_raw)
-        | ~J.is_int32(mun_raw)
+        | ~J.is_string(f("aglomeracao_id"))
+        | ~J.is_int32(f("municipio_id"))
     )
     reason = (
         F.when(F.col("record_value").isNull(), F.lit("tombstone"))
         .when(~F.coalesce(F.col("schema_id").isin(*REGISTERED_SCHEMAS), F.lit(False)), F.lit("unknown_schema"))
-        .when(~J.is_object(v), F.lit("malformed"))
+        .when(~F.col("_obj"), F.lit("malformed"))
         .when(missing, F.lit("missing_field"))
         .when(wrong_type, F.lit("type"))
     )
     v2 = F.col("schema_id") == 2
-    return parsed.select(
-        "*",
+    decoded = fields.select(
+        *records.columns,
         reason.alias("reason"),
         op.alias("op"),
         event_time.alias("event_time"),
-        _text(v, "aglomeracao_id").alias("aglomeracao_id"),
-        _text(v, "aglomeracao_nome").alias("aglomeracao_nome"),
-        _int(v, "municipio_id", J.INT32_MIN, J.INT32_MAX, "int").alias("municipio_id"),
-        _text(v, "municipio_nome").alias("municipio_nome"),
-        _int(v, "uf_id", J.INT32_MIN, J.INT32_MAX, "int").alias("uf_id"),
-        _text(v, "uf_sigla").alias("uf_sigla"),
-        F.when(v2, _int(v, "populacao", -(2**63), 2**63 - 1, "bigint")).alias("populacao"),
-        F.when(v2 & J.is_number(J.get(v, "$.area_km2")), J.get(v, "$.area_km2", "double")).alias("area_km2"),
+        _text(f("aglomeracao_id")).alias("aglomeracao_id"),
+        _text(f("aglomeracao_nome")).alias("aglomeracao_nome"),
+        _int(f("municipio_id"), J.INT32_MIN, J.INT32_MAX, "int").alias("municipio_id"),
+        _text(f("municipio_nome")).alias("municipio_nome"),
+        _int(f("uf_id"), J.INT32_MIN, J.INT32_MAX, "int").alias("uf_id"),
+        _text(f("uf_sigla")).alias("uf_sigla"),
+        F.when(v2, _int(f("populacao"), -(2**63), 2**63 - 1, "bigint")).alias("populacao"),
+        F.when(v2 & J.is_number(f("area_km2")), F.try_variant_get(f("area_km2"), "$", "double")).alias("area_km2"),
     )
+    return J.computed_once(decoded)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
