@@ -295,3 +295,31 @@ def test_top_k_plan_and_pushdown(spark, small_dir, tmp_path):
 
 def test_document_schema_is_declared():
     assert [f.name for f in DOCUMENT_STRUCT.fields] == ["id", "nome", "municipios"]
+
+
+def test_csv_files_read_as_numbered_lines(spark, tmp_path):
+    from geonest.sources.csv_stats import read_csv_lines
+
+    # Made-up statistics file with a byte-order mark, a quoted name and a blank last line.
+    (tmp_path / "stats").mkdir()
+    (tmp_path / "stats" / "a.csv").write_text(
+        "﻿municipio_id;municipio_nome;ano;populacao;area_km2\n1;\"A; B\";2021;10;1,5\n\n", encoding="utf-8"
+    )
+    rows = parse_stats_lines(read_csv_lines(spark, str(tmp_path / "stats"))).collect()
+    assert [(r["line_no"], r["municipio_nome"], r["area_km2"]) for r in rows] == [(2, "A; B", 1.5)]
+
+
+def test_quality_profile_of_an_empty_table(spark, small_dir, tmp_path):
+    import shutil
+
+    from geonest.plans.dimensions import flat_quality_profile
+
+    empty_dir = tmp_path / "empty"
+    empty_dir.mkdir()
+    for name in ("federal_units", "macro_regions"):
+        shutil.copy(f"{small_dir}/{name}.parquet", empty_dir / f"{name}.parquet")
+    docs = spark.read.parquet(f"{small_dir}/agglomeration_docs.parquet").limit(0)
+    docs.write.parquet(str(empty_dir / "agglomeration_docs.parquet"))
+    rows = {r["column_name"]: r for r in flat_quality_profile(spark, str(empty_dir)).collect()}
+    assert len(rows) == 10 and all(r["rows"] == 0 for r in rows.values())
+    assert rows["uf_sigla"]["over_width"] == 0 and rows["uf_id"]["over_width"] is None
