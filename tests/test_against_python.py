@@ -278,11 +278,18 @@ def test_late_records(spark, data):
     assert spark_bag(topics.stream_late_records(spark, data)) == bag(expected)
 
 
-def test_hot_keys_bounds(spark, data):
+@pytest.mark.parametrize("variant", ["batch", "stream", "stream of small summaries"])
+def test_hot_keys_bounds(spark, data, variant):
     raw = ref.rows(data, "topic_records")
     n = len(raw)
     counts = Counter(r["record_key"] for r in raw)
-    got = {r["record_key"]: r for r in topics.approx_hot_keys_stream(spark, data).collect()}
+    if variant == "batch":
+        result = topics.approx_hot_keys_stream(spark, data)
+    elif variant == "stream":
+        result = jobs.approx_hot_keys_stream(spark, data)
+    else:
+        result = jobs.approx_hot_keys_stream(spark, data, share=0.01, k=1000)
+    got = {r["record_key"]: r for r in result.collect()}
     for key, c in counts.items():
         if c >= 0.01 * n:
             assert key in got
