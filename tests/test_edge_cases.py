@@ -323,3 +323,28 @@ def test_quality_profile_of_an_empty_table(spark, small_dir, tmp_path):
     rows = {r["column_name"]: r for r in flat_quality_profile(spark, str(empty_dir)).collect()}
     assert len(rows) == 10 and all(r["rows"] == 0 for r in rows.values())
     assert rows["uf_sigla"]["over_width"] == 0 and rows["uf_id"]["over_width"] is None
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dimension_joins_broadcast_and_decoding_stays_in_the_jvm(spark, small_dir):
+    from geonest.plans import responses, snapshots, statistics
+
+    lookup = _plan(snapshots.lookup_join_state_names(spark, small_dir))
+    assert "BroadcastHashJoin" in lookup and "SortMergeJoin" not in lookup
+    star = _plan(statistics.star_join_population(spark, small_dir))
+    assert star.count("BroadcastExchange") >= 2
+    for df in (responses.fetch_flatten_agglomerations(spark, small_dir),
+               responses.decode_response_bodies(spark, small_dir)):
+        text = _plan(df)
+        assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_grouped_counts_aggregate_before_the_shuffle(spark, small_dir):
+    from geonest.plans import snapshots
+
+    text = _plan(snapshots.members_per_region(spark, small_dir))
+    assert "partial_count" in text
+    assert text.index("partial_count") > text.index("Exchange")
