@@ -1,6 +1,6 @@
 """Fetching registry API pages on the executors.
 
-A DataFrame of request URLs is fetched with ``mapInPandas``: each task opens
+A DataFrame of request URLs is fetched with ``mapInArrow``: each task opens
 its own connections, applies the timeout to every request and, by default,
 fails on an error status (so Spark retries the task).  With
 ``fail_on_error=False`` the status is recorded instead.  URLs are spread over
@@ -20,7 +20,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -57,11 +57,18 @@ def fetch_one(url: str, timeout: float, fail_on_error: bool) -> tuple:
     return url, fetched_at, status, content_type, raw.decode("utf-8", "replace")
 
 
+_ARROW_PAGE_TYPES = (pa.string(), pa.timestamp("us"), pa.int32(), pa.string(), pa.string())
+
+
 def _fetcher(column: str, timeout: float, fail_on_error: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pages = [fetch_one(u, timeout, fail_on_error) for u in pdf[column] if u is not None]
-            yield pd.DataFrame(pages, columns=PAGE_SCHEMA.names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [fetch_one(u, timeout, fail_on_error) for u in batch.column(column).to_pylist() if u is not None]
+            columns = list(zip(*pages)) if pages else [[] for _ in PAGE_SCHEMA.names]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(values), type=t) for values, t in zip(columns, _ARROW_PAGE_TYPES)],
+                names=PAGE_SCHEMA.names,
+            )
 
     return run
 
@@ -75,7 +82,7 @@ def fetch_pages(
 ) -> DataFrame:
     """One row per URL with the response of a GET made on an executor."""
     spread = urls.select(column).repartition(partitions) if partitions else urls.select(column)
-    return spread.mapInPandas(_fetcher(column, timeout, fail_on_error), PAGE_SCHEMA)
+    return spread.mapInArrow(_fetcher(column, timeout, fail_on_error), PAGE_SCHEMA)
 
 
 class _UrlPartition(InputPartition):

@@ -348,3 +348,24 @@ def test_grouped_counts_aggregate_before_the_shuffle(spark, small_dir):
     text = _plan(snapshots.members_per_region(spark, small_dir))
     assert "partial_count" in text
     assert text.index("partial_count") > text.index("Exchange")
+
+
+def test_registry_api_fetch_on_executors(spark, tmp_path):
+    from geonest.sources.responses import decode_responses
+    from geonest.sources.rest import RegistryApiDataSource, fetch_pages
+
+    # Made-up pages served from files.
+    pages = []
+    for i in range(3):
+        path = tmp_path / f"page{i}.json"
+        path.write_text(json.dumps([{"id": f"0000{i}", "nome": "Á", "municipios": [{"id": i}]}]), encoding="utf-8")
+        pages.append(path.as_uri())
+    urls = spark.createDataFrame([(u,) for u in pages], "request_url string")
+    fetched = fetch_pages(urls, partitions=2).collect()
+    assert sorted(r["request_url"] for r in fetched) == sorted(pages)
+    assert all(r["http_status"] == 200 for r in fetched)
+    spark.dataSource.register(RegistryApiDataSource)
+    read = spark.read.format("registry_api").option("urls", " ".join(pages)).load()
+    responses = read.withColumn("response_id", F.monotonically_increasing_id())
+    docs = decode_responses(responses).documents
+    assert sorted(r["id"] for r in docs.collect()) == ["00000", "00001", "00002"]
