@@ -151,7 +151,18 @@ def decoded_documents(data_dir: str) -> list[tuple]:
             if isinstance(d, dict):
                 b = bind_doc(d)
                 n = None if b["municipios"] is None else len(b["municipios"])
-                out.append((r["response_id"], i, b["id"], b["nome"], n))
+                members = None if b["municipios"] is None else [
+                    None if m is None else (
+                        m["id"], m["nome"],
+                        None if m["UF"] is None else (
+                            m["UF"]["id"], m["UF"]["sigla"], m["UF"]["nome"],
+                            None if m["UF"]["regiao"] is None else (
+                                m["UF"]["regiao"]["id"], m["UF"]["regiao"]["sigla"], m["UF"]["regiao"]["nome"]),
+                        ),
+                    )
+                    for m in b["municipios"]
+                ]
+                out.append((r["response_id"], i, b["id"], b["nome"], n, members))
     return out
 
 

@@ -29,7 +29,7 @@ def test_flatten_matches_python(spark, data):
 
 
 def test_decode_response_bodies(spark, data):
-    got = spark_bag(responses.decode_response_bodies(spark, data).drop("municipios"))
+    got = spark_bag(responses.decode_response_bodies(spark, data))
     assert got == bag(ref.decoded_documents(data))
 
 
