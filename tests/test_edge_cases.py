@@ -369,3 +369,24 @@ def test_registry_api_fetch_on_executors(spark, tmp_path):
     responses = read.withColumn("response_id", F.monotonically_increasing_id())
     docs = decode_responses(responses).documents
     assert sorted(r["id"] for r in docs.collect()) == ["00000", "00001", "00002"]
+
+
+def test_documented_sql_matches_the_dataframe_jobs(spark, small_dir):
+    from geonest.plans import registry_sql, snapshots
+
+    table = registry_sql.save_flat_table(spark, small_dir)
+    flat = spark_bag(snapshots.flat_rows(spark, small_dir))
+
+    def sql(name, **kw):
+        return spark_bag(registry_sql.documented(spark, table, name, **kw))
+
+    assert sql("count_all") == spark_bag(snapshots.count_all_rows(spark, small_dir))
+    assert sql("members_per_region") == spark_bag(snapshots.members_per_region(spark, small_dir))
+    assert sql("members_per_region_sorted") == sql("members_per_region")
+    preview = sql("preview")
+    assert sum(preview.values()) == min(10, sum(flat.values())) and not preview - flat
+    top = spark_bag(snapshots.top_agglomerations_by_members(spark, small_dir).drop("position"))
+    assert sorted(c for _, c in sql("top_agglomerations")) == sorted(c for _, c in top)
+    by_bare_name = registry_sql.documented_by_bare_name(spark, table, "count_all")
+    assert spark_bag(by_bare_name) == sql("count_all")
+    assert spark.catalog.currentDatabase() == "default"
