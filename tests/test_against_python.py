@@ -244,6 +244,7 @@ def test_windowed_member_events(spark, data):
 
     expected = [(a, s, s + dt.timedelta(hours=1), u, d) for (a, s), (u, d) in counts.items()]
     assert spark_bag(jobs.stream_windowed_member_events(spark, data)) == bag(expected)
+    assert spark_bag(jobs.stream_windowed_member_events(spark, data, max_files=1)) == bag(expected)
     batch = topics.windowed_member_events(
         __import__("geonest.sources.topic", fromlist=["x"]).decoded_records(topics.records(spark, data))
     )
