@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geonest.operators.aggregates import count_all, count_by
+from geonest.operators.aggregates import count_by
 from geonest.operators.flatten import flatten, nest
 from geonest.operators.joins import sized_broadcast
 from geonest.operators.ranking import top_k, with_position
