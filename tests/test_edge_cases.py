@@ -390,3 +390,37 @@ def test_documented_sql_matches_the_dataframe_jobs(spark, small_dir):
     by_bare_name = registry_sql.documented_by_bare_name(spark, table, "count_all")
     assert spark_bag(by_bare_name) == sql("count_all")
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_one_failed_sink_does_not_stop_the_other(spark, edge_docs, tmp_path):
+    from geonest.plans.pipeline import SinkFailure, Targets, load_all, prepare_targets
+
+    good = prepare_targets(spark, str(tmp_path / "targets"))
+    broken = Targets(good.database, good.segment, "missing_db.missing_table", good.rejected_path)
+    staged = flatten(edge_docs)
+    report = {r["sink"]: r for r in load_all(staged, broken, raise_on_failure=False).collect()}
+    assert report["segment"]["status"] == "ok" and report["segment"]["rows_loaded"] == staged.count()
+    assert report["keyed"]["status"].startswith("failed")
+    with pytest.raises(SinkFailure) as failure:
+        load_all(staged, broken)
+    assert {r["sink"] for r in failure.value.report.collect()} == {"segment", "keyed"}
+
+
+def test_empty_stage_still_creates_both_tables(spark, edge_docs, tmp_path):
+    from geonest.plans.pipeline import load_all, prepare_targets
+
+    targets = prepare_targets(spark, str(tmp_path / "targets"))
+    report = {r["sink"]: tuple(r) for r in load_all(flatten(edge_docs).limit(0), targets).collect()}
+    assert report == {"segment": ("segment", 0, 0, "ok"), "keyed": ("keyed", 0, 0, "ok")}
+    assert spark.table(targets.segment).count() == 0 and spark.table(targets.keyed).count() == 0
+
+
+def test_default_mode_fails_on_an_invalid_stored_body(spark, mid_dir):
+    from geonest.sources.responses import InvalidResponseError, decode_responses
+    from geonest.sources.tables import read_table
+
+    raw = read_table(spark, mid_dir, "api_responses")
+    if decode_responses(raw, on_invalid="quarantine").quarantine.isEmpty():
+        pytest.skip("no invalid body in this data set")
+    with pytest.raises(InvalidResponseError):
+        decode_responses(raw)
