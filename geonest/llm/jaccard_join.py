@@ -96,8 +96,11 @@ def _common_shingles(docs: DataFrame, words: int, share: float) -> np.ndarray:
             keep = counts >= max(5, share * len(sets))
             yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], ["key", "n"])
 
-    found = docs.select("text").mapInArrow(frequent, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = found.where(F.col("n") >= F.lit(share * docs.count())).select("key")
+    # Few documents in a batch would say little about shares, so small partitions are read together.
+    n_docs = docs.count()
+    together = docs.select("text").coalesce(max(1, n_docs // 5000))
+    found = together.mapInArrow(frequent, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = found.where(F.col("n") >= F.lit(share * n_docs)).select("key")
     return np.sort(found.toPandas()["key"].to_numpy(np.int64).view(np.uint64))
 
 

@@ -103,7 +103,47 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each of the distinct sets, the first set that it reaches over links."""
+    """For each of the distinct sets, a set that stands for all it reaches over links."""
+    group = np.arange(len(sets))
+    for members in _possible_groups(sets, percent):
+        group[members] = members[_walk([sets[i] for i in members], percent)]
+    return group
+
+
+def _possible_groups(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Groups of two sets or more outside which there can be no link.
+
+    Linked sets share one of their rarest elements: of so many that the others
+    are too few for the similarity.
+    """
+    elements, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(elements), dtype=np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(elements))
+    ends = np.cumsum([len(s) for s in sets])
+    rarest = [np.sort(rank[inverse[e - len(s) : e]])[: len(s) - -(-percent * len(s) // 100) + 1] for s, e in zip(sets, ends)]
+    owner = np.repeat(np.arange(len(sets)), [len(r) for r in rarest])
+    flat = np.concatenate(rarest)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    same = np.flatnonzero(flat[1:] == flat[:-1])
+    above = list(range(len(sets)))
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = above[above[i]]
+            i = above[i]
+        return i
+
+    for a, b in zip(owner[same].tolist(), owner[same + 1].tolist()):
+        above[top(a)] = top(b)
+    tops = np.array([top(i) for i in range(len(sets))])
+    by_top = np.argsort(tops, kind="stable")
+    groups = np.split(by_top, np.flatnonzero(np.diff(tops[by_top])) + 1)
+    return [g for g in groups if len(g) > 1]
+
+
+def _walk(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that it reaches over links, by walks through their tree."""
     group = np.full(len(sets), -1, dtype=np.int64)
     tree = PrefixTree(sets)
     left = len(sets)
