@@ -52,10 +52,11 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(1), F.size("w") - F.col("length") + 1))
     cut = items.select("item_id", "length", "w", starts.alias("start"))
     cut = cut.select("item_id", "length", F.slice("w", F.col("start"), F.col("length")).alias("item_words")).distinct()
-    cut = cut.withColumn("h", _hashes(F.col("item_words")))
+    cut = stage(cut.withColumn("h", _hashes(F.col("item_words"))), "item-windows")
+    lengths = [r[0] for r in cut.select("length").distinct().collect()] or [window]
     keyed = [
         with_window_hashes(cut.where(F.col("length") == n), "h", _key_words(n), "k").withColumn("key", F.get("k", F.lit(0)))
-        for n in range(1, window + 1)
+        for n in lengths
     ]
     return reduce(DataFrame.unionByName, keyed).select("item_id", "length", "key", "item_words")
 
