@@ -127,7 +127,8 @@ def test_licence_notices(spark, empty):
 
 
 def test_repeated_passages_go_once(spark, empty):
-    shared = [f"shared line {i}" for i in range(30)]
+    # Edge chunks and one-line chunks stay, about a ninth of the lines.
+    shared = [f"shared line {i}" for i in range(300)]
     rows = [(i, "\n".join([f"own {i} {k}" for k in range(i)] + shared + [f"end {i}"]), None, None, 1) for i in range(1, 5)]
     rows += [(9, None, None, None, 1), (10, "", None, None, 1)]
     found = {r.doc_id: r for r in line_dedup.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
@@ -135,7 +136,7 @@ def test_repeated_passages_go_once(spark, empty):
     for i in (2, 3, 4):
         left = found[i].text.split("\n")
         assert [x for x in left if not x.startswith("shared")] == [f"own {i} {k}" for k in range(i)] + [f"end {i}"]
-        assert found[i].removed_lines >= 15 and len(left) + found[i].removed_lines == i + 31
+        assert found[i].removed_lines >= 230 and len(left) + found[i].removed_lines == i + 301
     assert line_dedup.without_repeated_passages(empty).count() == 0
 
 
