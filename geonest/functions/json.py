@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,11 +20,33 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
+# A VARIANT holds no text longer than this many bytes for certain.
+VARIANT_BYTES = 16 * 1024 * 1024
+
+
 def parse(text: Column) -> Column:
-    """The text parsed to a VARIANT, or null when it is not valid JSON."""
+    """The text parsed to a VARIANT, or null when it is not valid JSON.
+
+    An object that repeats a key keeps the key's last value, for which the
+    session's setting for VARIANT parsing is switched on.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 
+def fits_variant(text: Column) -> Column:
+    return F.octet_length(text) <= VARIANT_BYTES
+
+
+def elements(text: Column, parsed: Column) -> Column:
+    """The elements of a JSON array as VARIANTs; null when the text is no array.
+
+    ``parsed`` is the VARIANT of a text that fits into one.  A larger text is
+    read element by element.
+    """
+    return F.when(~fits_variant(text), F.from_json(text, "array<variant>")).otherwise(F.try_variant_get(parsed, "$", "array<variant>"))
+
+
 def get(v: Column, path: str, type_: str = "variant") -> Column:
     """``try_variant_get``: the value at ``path`` cast to ``type_``, null when absent or mismatched."""
     return F.try_variant_get(v, path, type_)

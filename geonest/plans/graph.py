@@ -55,9 +55,7 @@ def graph_vertices_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved
 
 
-def connected_components(
-    members: DataFrame, node: str, group: str, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Per ``node``: ``component_id`` (smallest node of its component) and ``component_size``.
 
     ``members`` holds (node, group) pairs, group possibly null; nodes sharing a
@@ -69,7 +67,7 @@ def connected_components(
     pairs = members.where(F.col(node).isNotNull() & F.col(group).isNotNull()).select(node, group).distinct()
     pairs = pairs.checkpoint(eager=True)
     labels = nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         group_min = pairs.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
         offered = pairs.join(group_min, group).groupBy(node).agg(F.min("glabel").alias("offer"))
         proposed = labels.join(offered, node, "left").select(
@@ -88,8 +86,6 @@ def connected_components(
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         node, F.col("label").alias("component_id"), "component_size"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geonest.operators.ranking import top_k
@@ -24,8 +24,13 @@ def log_ingest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/records")
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def counts_by_level_hour(records: DataFrame) -> DataFrame:
-    return records.groupBy("level", "logger", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return records.groupBy("level", "logger", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 
@@ -54,7 +59,7 @@ def log_error_spikes(spark: SparkSession, data_dir: str, min_errors: int = 5, fa
     number of records, so the trailing window over it is small.
     """
     records = log_records(lines(spark, data_dir)).select(
-        F.date_trunc("hour", "ts").alias("hour"), (F.col("level") == "error").alias("_err")
+        utc_hour(F.col("ts")).alias("hour"), (F.col("level") == "error").alias("_err")
     )
     hourly = records.groupBy("hour").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_err"), 1)).alias("errors")
@@ -75,9 +80,3 @@ def log_error_spikes(spark: SparkSession, data_dir: str, min_errors: int = 5, fa
         F.lit(False),
     )
     return with_base.select("hour", "lines", "errors", "baseline", spike.alias("spike"))
-
-
-def level_counts(records: DataFrame) -> DataFrame:
-    return records.groupBy("level", "logger").agg(
-        F.count(F.lit(1)).alias("lines"), F.max("ts").alias("last_ts")
-    )

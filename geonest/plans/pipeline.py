@@ -194,8 +194,9 @@ def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat table to the lake partitioned by region and state code; read it back."""
     path = run_dir(spark, "lake_flat")
-    write_lake(flat_rows(spark, data_dir), path, ("regiao_sigla", "uf_sigla"))
-    return select_flat(read_lake(spark, path, FLAT_STRUCT))
+    by = ("regiao_sigla", "uf_sigla")
+    write_lake(flat_rows(spark, data_dir), path, by)
+    return select_flat(read_lake(spark, path, FLAT_STRUCT, by))
 
 
 def json_encode_rows(spark: SparkSession, data_dir: str) -> DataFrame:

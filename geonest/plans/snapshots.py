@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from geonest.operators.aggregates import count_by
 from geonest.operators.flatten import flatten, nest
-from geonest.operators.joins import sized_broadcast
 from geonest.operators.ranking import top_k, with_position
 from geonest.operators.staging import stage
 from geonest.schema import FLAT_NAMES
@@ -127,9 +126,9 @@ def lookup_join_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = macro_regions(spark, data_dir).select(
         F.col("regiao_id").alias("_dim_regiao_id"), F.col("nome").alias("dim_regiao_nome")
     )
-    dim = units.join(sized_broadcast(regions), "_dim_regiao_id", "left")
+    dim = units.join(regions, "_dim_regiao_id", "left")
     flat = flat_rows(spark, data_dir).select("aglomeracao_id", "municipio_id", "uf_id", "uf_sigla")
-    joined = flat.join(sized_broadcast(dim), flat["uf_id"] == dim["_dim_uf_id"], "left")
+    joined = flat.join(dim, flat["uf_id"] == dim["_dim_uf_id"], "left")
     return joined.select(
         "aglomeracao_id", "municipio_id", "uf_id", "uf_sigla",
         "dim_uf_sigla", "dim_uf_nome", "dim_regiao_nome",
@@ -145,7 +144,7 @@ def state_dimension_conformance(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("regiao_id").alias("_regiao_id"),
     )
     flat = flat_rows(spark, data_dir).select("uf_id", "uf_sigla", "uf_nome", "regiao_id")
-    joined = flat.join(sized_broadcast(units), flat["uf_id"] == units["_uf_id"], "left")
+    joined = flat.join(units, flat["uf_id"] == units["_uf_id"], "left")
     kind = (
         F.when(F.col("uf_id").isNull(), "missing_state")
         .when(F.col("_uf_id").isNull(), "unknown_state")

@@ -3,13 +3,12 @@
 Operators never create or stop a session.  Jobs that write intermediate or
 result tables put them under a run folder inside the cluster's shared
 checkpoint directory (``spark.checkpoint.dir``), so the files survive the loss
-of any executor.  Only when the session names no checkpoint directory (a local
-test session) do we create one of our own.
+of any executor.  A session that names none uses its warehouse folder, which a
+cluster must likewise keep on storage that all executors share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +32,13 @@ def builder_defaults(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one if unset."""
+    """The shared checkpoint folder of the session, or a folder in its warehouse if unset."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="geonest-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/geonest-checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

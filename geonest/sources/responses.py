@@ -49,19 +49,20 @@ def with_body_checks(responses: DataFrame, ok_status: int = 200) -> DataFrame:
     """Add ``_v`` (parsed body), ``_elements``, ``parsed_array`` and ``reason``.
 
     ``reason`` is null for a valid successful body, else one of ``status``
-    (not a success), ``unparseable``, ``not_array`` or ``type``.
+    (not a success), ``unparseable``, ``not_array`` or ``type``.  A body too
+    large for one VARIANT that is no array counts as ``unparseable``.
     """
-    v = J.parse(F.col("body"))
+    v = F.when(J.fits_variant(F.col("body")), J.parse(F.col("body")))
     staged = J.computed_once(
         responses.withColumn("_v", v).withColumn(
-            "_elements", F.try_variant_get(F.col("_v"), "$", "array<variant>")
+            "_elements", J.elements(F.col("body"), F.col("_v"))
         )
     )
     parsed_array = (F.col("http_status") == ok_status) & F.col("_elements").isNotNull()
     bad_ints = F.exists(F.col("_elements"), _element_has_bad_int)
     reason = (
         F.when(F.col("http_status") != ok_status, F.lit("status"))
-        .when(F.col("_v").isNull(), F.lit("unparseable"))
+        .when(F.col("_v").isNull() & F.col("_elements").isNull(), F.lit("unparseable"))
         .when(F.col("_elements").isNull(), F.lit("not_array"))
         .when(bad_ints, F.lit("type"))
     )
