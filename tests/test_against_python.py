@@ -279,23 +279,18 @@ def test_late_records(spark, data):
     assert spark_bag(topics.stream_late_records(spark, data)) == bag(expected)
 
 
-@pytest.mark.parametrize("variant", ["batch", "stream", "stream of small summaries"])
-def test_hot_keys_bounds(spark, data, variant):
+@pytest.mark.parametrize("share", [0.01, 0.002])
+def test_hot_keys_bounds(spark, data, share):
     raw = ref.rows(data, "topic_records")
     n = len(raw)
     counts = Counter(r["record_key"] for r in raw)
-    if variant == "batch":
-        result = topics.approx_hot_keys_stream(spark, data)
-    elif variant == "stream":
-        result = jobs.approx_hot_keys_stream(spark, data)
-    else:
-        result = jobs.approx_hot_keys_stream(spark, data, share=0.01, k=1000)
+    result = jobs.approx_hot_keys_stream(spark, data, share)
     got = {r["record_key"]: r for r in result.collect()}
     for key, c in counts.items():
-        if c >= 0.01 * n:
+        if c >= share * n:
             assert key in got
     for key, r in got.items():
-        assert counts[key] >= 0.009 * n
+        assert counts[key] >= 0.9 * share * n
         assert abs(r["est_records"] - counts[key]) <= 0.001 * n
 
 
