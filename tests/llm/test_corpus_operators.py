@@ -127,19 +127,31 @@ def test_licence_notices(spark, empty):
 
 
 def test_repeated_passages_go_once(spark, empty):
-    # Edge chunks and one-line chunks stay, about a ninth of the lines.
-    shared = [f"shared line {i}" for i in range(300)]
+    shared = [f"shared line {i}" for i in range(30)]
     rows = [(i, "\n".join([f"own {i} {k}" for k in range(i)] + shared + [f"end {i}"]), None, None, 1) for i in range(1, 5)]
     rows += [(9, None, None, None, 1), (10, "", None, None, 1)]
     found = {r.doc_id: r for r in line_dedup.without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found[1].text == rows[0][1] and found[9].text is None and found[10].text == ""
     for i in (2, 3, 4):
-        left = found[i].text.split("\n")
-        assert [x for x in left if not x.startswith("shared")] == [f"own {i} {k}" for k in range(i)] + [f"end {i}"]
-        assert found[i].removed_lines >= 230 and len(left) + found[i].removed_lines == i + 301
+        assert found[i].text.split("\n") == [f"own {i} {k}" for k in range(i)] + [f"end {i}"]
+        assert found[i].removed_lines == 30
     assert line_dedup.without_repeated_passages(empty).count() == 0
 
 
+def test_short_passages_go_between_any_neighbours(spark):
+    passages = {n: [f"passage {n} line {k}" for k in range(n)] for n in range(2, 7)}
+    texts, expected = [], []
+    for i in range(4):
+        own = [f"own {i} {n}" for n in range(2, 8)]
+        texts.append("\n".join(x for n in passages for x in [own[n - 2], *passages[n]]) + f"\n{own[5]}")
+        expected.append(texts[0] if i == 0 else "\n".join(own))
+    # Single lines stay, with blank ones beside them too; a passage keeps the blank lines within.
+    texts += ["one\n\n\nq\n\nr", "one\n\n\ntwo", "q\n\nr\n\n\nthree", "a\na\na", "b\nc\nb\nc\nd"]
+    expected += [texts[4], texts[5], "\n\nthree", "a\na\na", "b\nc\nd"]
+    found = line_dedup.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == expected
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_plane_files_round_trip(bits):
     rng = np.random.default_rng(2)
