@@ -9,6 +9,7 @@ again leaves nothing wrong behind.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -32,10 +33,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 BATCH_BYTES = 16_000_000
+# str.split() takes these for white space, the tokenizer has tokens for them.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
+# Stands for letters that become several, as U+0130 does. No piece of a text has a space.
+SEVERAL = " "
 
 
 class _LetterTable(dict):
-    """What the tokenizer's model sees of a single letter, found when first needed."""
+    """What the tokenizer's model sees of a single letter, found when first needed; ``SEVERAL`` if not one letter."""
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -43,7 +49,8 @@ class _LetterTable(dict):
 
     def __missing__(self, code: int) -> str:
         letter = self.tokenizer.normalizer.normalize_str(chr(code))
-        self[code] = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+        self[code] = pieces[0][0] if len(letter) == len(pieces) == 1 and letter.isalpha() else SEVERAL
         return self[code]
 
 
@@ -70,8 +77,9 @@ class WordEncoder:
         whole = []
         for word in words:
             stem = word.rstrip(punctuation)
-            if stem.isalpha() and max(stem) < "\u0300":
-                found = self.model.tokenize(stem.translate(self.letters))
+            letters = stem.translate(self.letters) if stem.isalpha() and max(stem) < "\u0300" else SEVERAL
+            if SEVERAL not in letters:
+                found = self.model.tokenize(letters)
                 mark = word[len(stem) :]
                 if mark not in self.known:
                     self.known[mark] = _packed(self.tokenizer.encode(mark, add_special_tokens=False).ids)
@@ -82,7 +90,7 @@ class WordEncoder:
             self.known[word] = _packed(found.ids)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").split() for text in texts]
+        split = [_words(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         self._remember(set(chain.from_iterable(split)).difference(self.known))
@@ -90,6 +98,11 @@ class WordEncoder:
         return [b"".join(map(word_ids, words)) for words in split]
 
 
+def _words(text: str) -> list[str]:
+    """The text between the tokenizer's white space."""
+    return SPACE.split(text) if any(mark in text for mark in SEPARATORS) else text.split()
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

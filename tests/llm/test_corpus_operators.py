@@ -176,6 +176,18 @@ def test_token_ids_equal_the_tokenizer(docs, empty):
     assert token_output.token_digest(empty).count() == 0
 
 
+def test_word_ids_equal_those_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_output.TOKENIZER_FILE))
+    letters = [chr(c) for c in range(0x300) if chr(c).isalpha()]
+    texts = ["İstanbul", "in İSTANBUL, İ.", *[f"a{x}b {x}!" for x in letters]]
+    texts += [f"a{chr(c)}b {chr(c)} c" for c in range(0x3001) if chr(c).isspace()]
+    found = token_output.WordEncoder(tokenizer.to_str())(texts)
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_languages_of_held_out_texts(spark, empty):
     vocabulary = {"aa": "the of and that with", "bb": "der die und nicht für", "cc": "él los que año con"}
     rows = [(i, " ".join(RNG.choices(vocabulary[k].split(), k=40)), k, None, 1) for i in range(90) for k in [list(vocabulary)[i % 3]]]
