@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
 A rule rejects a document when one of its measures reaches a cutoff.  Cutoffs
-come from a fixed grid.  Labelled good documents show how often each would
-reject wrongly, and an exact binomial bound says whether that rate is safely
-below the allowed one.  The bound's error is divided by the number of all
-tests (strata, rules and cutoffs), so that with probability ``1 - error`` every
-chosen cutoff keeps its promise.  The allowed rate is divided among the rules,
-so that together they reject no more than it in any stratum.
+come from a fixed grid.  In each stratum (language) the rules are tightened
+step by step, in an order that documents labelled bad decide.  After each step,
+documents labelled good show how many all rules so far reject wrongly, and an
+exact binomial bound says whether that rate is safely below the allowed one.
+The first step that fails ends the sequence.  As no later step is tried, the
+bound's error is divided among the strata only, and with probability
+``1 - error`` the rules keep their promise in all of them.
 """
 
 from __future__ import annotations
@@ -110,28 +111,54 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
     return F.aggregate(steps, start, add, lambda a: F.exp(a["log"] + F.log(a["sum"])))
 
 
+def _steps(labelled: DataFrame) -> DataFrame:
+    """``stratum, steps``: cutoffs (``rule, cutoff``) in the order in which they are tried.
+
+    Those that reject most bad documents come first, but a rule's lenient
+    cutoffs before its strict ones.  A cutoff that rejects no more bad
+    documents than a more lenient one is left out.  Good documents have no say
+    in this, or the bound would not hold for them.
+    """
+    grid = [
+        F.struct(F.lit(r).alias("rule"), F.lit(float(c)).alias("cutoff"), (_measures()[r] >= c).cast("int").alias("hit"))
+        for r, cs in CUTOFFS.items()
+        for c in cs
+    ]
+    bad = labelled.where((F.col("quality") == 0) & ~base_failed()).select("stratum", F.inline(F.array(*grid)))
+    rejected = bad.groupBy("stratum", "rule", "cutoff").agg(F.sum("hit").alias("right"))
+    stricter = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    more = rejected.withColumn("more", F.col("right") - F.lag("right", 1, 0).over(stricter)).where("more > 0")
+    ahead = F.max("more").over(stricter.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    order = F.struct((-ahead).alias("ahead"), "rule", (-F.col("cutoff")).alias("lenient"), "cutoff")
+    return more.select("stratum", order.alias("step")).groupBy("stratum").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+
+
 def safe_cutoffs(
     measured: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, error: float = ERROR
 ) -> DataFrame:
-    """``stratum, rule, cutoff``: of the cutoffs proven safe, the one that rejects most bad documents.
+    """``stratum, rule, cutoff``: the strictest cutoffs that are proven safe together.
 
     ``labels(doc_id, quality)`` marks good (1) and bad (0) documents; other
     labels are left out.  A stratum with too few labels has no safe cutoff.
     """
-    rate = false_rejection / len(CUTOFFS)
     labelled = measured.join(labels.where("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
-    grid = [F.struct(F.lit(r).alias("rule"), F.lit(float(c)).alias("cutoff"), (_measures()[r] >= c).alias("hit")) for r, cs in CUTOFFS.items() for c in cs]
-    tests = labelled.select("stratum", "quality", F.explode(F.array(*grid)).alias("t"))
-    good, hit = F.col("quality") == 1, F.col("t.hit")
-    tests = tests.groupBy("stratum", "t.rule", "t.cutoff").agg(
-        F.count_if(good).alias("n"), F.count_if(good & hit).alias("wrong"), F.count_if(~good & hit).alias("right")
-    )
-    tests = tests.withColumn("tests", F.count("*").over(Window.partitionBy()))
+    labelled = stage(labelled, "quality-labelled")
+    steps = _steps(labelled).withColumnRenamed("stratum", "of").withColumn("strata", F.count("*").over(Window.partitionBy()))
+    good = labelled.where("quality = 1").join(steps, F.col("stratum").eqNullSafe(F.col("of")))
+    value = F.create_map(*[x for r, m in _measures().items() for x in (F.lit(r), m)])
+    good = good.select("stratum", "steps", "strata", value.alias("value"))
+    first = F.array_min(F.transform("steps", lambda s, i: F.when(F.col("value")[s["rule"]] >= s["cutoff"], i)))
+    good = good.select("stratum", "steps", "strata", first.alias("first"))
+    wrong = F.array(*[F.count_if(F.col("first") <= i) for i in range(sum(map(len, CUTOFFS.values())))])
+    tests = good.groupBy("stratum", "steps", "strata").agg(F.count("*").alias("n"), wrong.alias("wrong"))
+    tests = tests.select("stratum", "strata", "n", "wrong", F.posexplode("steps").alias("at", "step"))
+    tests = tests.select("stratum", "strata", "n", F.get("wrong", F.col("at")).alias("wrong"), "step.rule", "step.cutoff")
     # Above the allowed rate no bound can hold, so the sum is needed only below it.
-    possible = F.col("wrong") <= F.col("n") * rate
-    proven = F.when(possible, binomial_tail(F.col("n"), F.when(possible, F.col("wrong")).otherwise(0), rate) <= error / F.col("tests"))
-    safe = tests.where(proven & (F.col("right") > 0))
-    return safe.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct("right", "cutoff")).alias("cutoff"))
+    possible = F.col("wrong") <= F.col("n") * false_rejection
+    tail = binomial_tail(F.col("n"), F.when(possible, F.col("wrong")).otherwise(0), false_rejection)
+    # Each step rejects what the one before does, so that after a failure all fail.
+    safe = tests.where(F.when(possible, tail <= error / F.col("strata")))
+    return safe.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:

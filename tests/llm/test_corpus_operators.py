@@ -59,6 +59,21 @@ def test_binomial_tail_is_exact(spark):
         assert row.p == pytest.approx(exact, rel=1e-9)
 
 
+def test_strata_with_few_labels_get_rules(spark):
+    # Of 100 words with 500 characters: bad documents have symbols or long repeats, and in "b" good ones repeat as well.
+    rows, labels = [], []
+    for stratum, n_good in [("a", 240), ("b", 240), (None, 240), ("few", 50)]:
+        made = [(1, 0, 20 if stratum == "b" and i % 10 == 0 else 0) for i in range(n_good)] + [(0, 60, 0)] * 10 + [(0, 0, 25)] * 5
+        for quality, symbols, repeats in made:
+            labels.append((len(rows), quality))
+            rows.append((len(rows), stratum, 100, 500, symbols, repeats, 0))
+    schema = "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, n_repeat_words long, n_shouts long"
+    found = quality_rules.safe_cutoffs(spark.createDataFrame(rows, schema), spark.createDataFrame(labels, "doc_id long, quality int"))
+    both = {"symbol_share": 0.1, "repeat_share": 0.2}
+    expected = {(s, rule, cutoff) for s in ("a", None) for rule, cutoff in both.items()} | {("b", "symbol_share", 0.1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_benchmark_hits(spark, docs, empty):
     items = [(1, PASSAGE), (2, "One"), (3, None), (4, "..."), (5, PASSAGE + " more"), (6, "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
