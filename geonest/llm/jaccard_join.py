@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geonest.llm.components import components
@@ -125,6 +125,8 @@ def near_duplicate_groups(
     shared = spark.sparkContext.broadcast(common)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task gives the keys of equal sets once: they have one id, by which they belong together anyway.
+        given: set[int] = set()
         for batch in batches:
             sizes, ids, keys = [], [], []
             frequent = shared.value
@@ -134,9 +136,13 @@ def near_duplicate_groups(
                     ids.append(None)
                     keys.append(None)
                     continue
+                ids.append(set_id := _set_id(elements))
+                if set_id in given:
+                    keys.append(None)
+                    continue
+                given.add(set_id)
                 at = np.searchsorted(frequent, elements)
                 is_common = np.concatenate([frequent, elements[:1]])[at] == elements if len(frequent) else np.zeros(len(elements), bool)
-                ids.append(_set_id(elements))
                 keys.append(block_keys(elements, is_common, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
@@ -147,8 +153,9 @@ def near_duplicate_groups(
 
     known = described.where("doc_id is not null and set_id is not null")
     keyed = known.select("set_id", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    candidates = keyed.join(met.select("key", "first"), "key").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    # Keys are many, so they are shuffled once: in order of set ids, the first set of a key is known when the others come.
+    met = keyed.withColumn("first", F.first("set_id").over(Window.partitionBy("key").orderBy("set_id")))
+    candidates = met.where("first < set_id").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     families = components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
     one_each = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(families, "set_id")
