@@ -1,11 +1,11 @@
 """Keeping documents that read like trusted text.
 
-An n-gram model is trained on all trusted texts: tasks count n-grams, Spark
-sums the counts.  The model is split into shards by the n-gram's first symbol.
-The distinct n-grams of each document go, packed for a block of documents, to
-the shard that has their probabilities, and the sums that come back give the
-document's perplexity.  A document is kept up to a quantile of the perplexity
-that trusted texts of its language have.
+A Kneser-Ney model of byte n-grams is trained on all trusted texts.  It is a
+table, joined in shards by n-gram.  Documents ask for probabilities in large
+blocks: a block sends each of its n-grams once, however often it occurs, and
+gets the model's rows for them back.  The texts travel compressed.  A document
+is kept up to a limit set by the median and an upper quantile of the perplexity
+that trusted texts of its language have which were held out of the training.
 """
 
 from __future__ import annotations
@@ -14,133 +14,124 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geonest.llm.ngram_model import BITS, SYMBOLS, log_probabilities, ngrams
+from geonest.llm.ngram_model import asked_ngrams, log_probabilities, text_ngrams, train
 from geonest.llm.shingles import text_blocks
 from geonest.operators.staging import stage
 from geonest.sources.tables import read_table
 
-ORDER = 3
-SHARDS = 8
-# Copies of each shard, so that more tasks than shards can look n-grams up.
-COPIES = 16
+ORDER = 4
 QUANTILE = 0.995
-PACKED = "shard int, copy int, docs binary, grams binary, times binary"
-
-
-def train(trusted: DataFrame, order: int = ORDER) -> np.ndarray:
-    """Log probabilities of all n-grams, from every text of ``trusted(text)``.
-
-    There are at most 64**order different n-grams, so their sums are bounded.
+# Room above the quantile, as a share of its distance from the median: few texts say little about rare ones.
+MARGIN = 0.5
+HELD_OUT = 4
+# With fewer held-out texts a language takes twice the median of all its documents.
+LEAST_HELD_OUT = 20
+BLOCK_BYTES = 32_000_000
+# Bits of the filter that finds trusted texts while they are read: 2 MB, whatever their number.
+FILTER_BITS = 1 << 24
+BITMAP_BITS = 32_768
+PACKED = "block long, ids array<long>, langs array<string>, sizes array<long>, texts binary, asked array<long>"
+
+
+def trusted_texts(docs: DataFrame, good: DataFrame) -> DataFrame:
+    """Rows of ``docs(doc_id, text)`` whose id is in ``good(doc_id)``.
+
+    Few documents are trusted, so a bit filter of fixed size first drops most
+    others where they are read, and the exact join shuffles what is left.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
+    maps = good.groupBy(F.call_function("bitmap_bucket_number", place).alias("at"))
+    maps = maps.agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", place)).alias("bits"))
+    bits = np.zeros((FILTER_BITS // BITMAP_BITS + 1, BITMAP_BITS // 8), dtype=np.uint8)
+    for row in maps.collect():
+        bits[row.at] = np.frombuffer(row.bits, dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for batch in batches:
-            counts = np.zeros(SYMBOLS**order, dtype=np.int64)
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                spans = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-                counts += np.bincount(np.concatenate([ngrams(data[a:b], order) for a, b in spans]), minlength=len(counts))
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
-
-    sums = trusted.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SYMBOLS**order, dtype=np.int64)
-    counts[sums["gram"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
-    return log_probabilities(counts, order)
-
+            # A bitmap numbers its bits from 0 and the first one is number 1.
+            at = batch.column(2).to_numpy() - 1 + BITMAP_BITS
+            yield batch.select([0, 1]).filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
 
-def model_shards(spark: SparkSession, model: np.ndarray) -> DataFrame:
-    """``shard, copy, table``: probabilities of the n-grams whose first symbol falls to the shard."""
-    by_first = model.astype("<f4").reshape(SYMBOLS, -1)
-    rows = [(s, bytearray(by_first[s::SHARDS].tobytes())) for s in range(SHARDS)]
-    shards = spark.createDataFrame(rows, "shard int, table binary")
-    return stage(shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)))), "model-shards")
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", place.alias("place"))
+    return rows.mapInArrow(possible, "doc_id long, text string").join(good, "doc_id", "left_semi")
 
 
-def perplexity(docs: DataFrame, shards: DataFrame, order: int = ORDER) -> DataFrame:
-    """``doc_id, perplexity`` for each id of ``docs(doc_id, text)`` that has text; rows of one id count together."""
-    rest = BITS * (order - 1)
+def perplexity(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
+    """``doc_id, lang, perplexity`` for each row of ``docs(doc_id, lang, text)``; null for a null or empty text."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = 0
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")
-            for first, end, data, offsets in text_blocks(batch.column(1)):
-                found = []
-                for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                    grams = np.sort(ngrams(data[a:b], order))
-                    new = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if b > a else np.empty(0, int)
-                    found.append((grams[new], np.diff(np.append(new, b - a))))
-                sizes = [len(g) for g, _ in found]
-                grams, times = (np.concatenate(x) for x in zip(*found))
-                docs_at = np.repeat(np.arange(end - first), sizes)
-                first_symbol = grams >> rest
-                shard = first_symbol % SHARDS
-                place = (first_symbol // SHARDS << rest) | (grams & ((1 << rest) - 1))
-                rows = []
-                for s in range(SHARDS):
-                    own = np.flatnonzero(shard == s)
-                    per_doc = np.bincount(docs_at[own], minlength=end - first)
-                    head = np.concatenate([ids[first:end], per_doc]).astype("<i8").tobytes()
-                    rows.append((s, block % COPIES, head, place[own].astype("<u4" if order > 3 else "<u2").tobytes(), _small(times[own])))
-                block += 1
-                names = ["shard", "copy", "docs", "grams", "times"]
-                kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for head, grams, times, table in zip(*(batch.column(i) for i in range(4))):
-                ids, per_doc = np.frombuffer(head.as_buffer(), dtype="<i8").reshape(2, -1)
-                scores = np.frombuffer(table.as_buffer(), dtype="<f4")[np.frombuffer(grams.as_buffer(), dtype="<u4" if order > 3 else "<u2")]
-                n = _large(times.as_buffer())
-                at = np.repeat(np.arange(len(ids)), per_doc)
-                total, count = np.bincount(at, scores * n, len(ids)), np.bincount(at, n, len(ids))
-                some = count > 0
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(total[some]), pa.array(count[some])], ["doc_id", "log", "n"])
-
-    packed = docs.where(F.length("text") > 0).select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
-    met = packed.mapInArrow(pack, PACKED).join(shards, ["shard", "copy"]).select("docs", "grams", "times", "table")
-    sums = met.mapInArrow(look_up, "doc_id long, log double, n double").groupBy("doc_id").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
-    return sums.select("doc_id", F.exp(-F.col("log") / F.col("n")).alias("perplexity"))
+        block, size, asked, kinds = TaskContext.get().partitionId() << 33, 0, np.empty(0, np.int64), None
 
+        def row(ids, langs, sizes, texts, asked) -> pa.RecordBatch:
+            columns = [[block], [ids], [langs], [sizes], [texts], [asked]]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "ids", "langs", "sizes", "texts", "asked"])
 
-def _small(times: np.ndarray) -> bytes:
-    """Counts as single bytes, those from 255 on listed behind them."""
-    large = times[times >= 255].astype("<u4")
-    return len(large).to_bytes(4, "little") + np.minimum(times, 255).astype(np.uint8).tobytes() + large.tobytes()
-
-
-def _large(packed: pa.Buffer) -> np.ndarray:
-    n_large = int.from_bytes(packed[:4].to_pybytes(), "little")
-    small = np.frombuffer(packed, dtype=np.uint8)[4 : len(packed) - 4 * n_large]
-    times = small.astype(np.float64)
-    times[small == 255] = np.frombuffer(packed.slice(len(packed) - 4 * n_large).to_pybytes(), dtype="<u4")
-    return times
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch.column(2)):
+                own = batch.slice(first, end - first)
+                asked = np.union1d(asked, text_ngrams(data, offsets, order))
+                yield row(*(own.column(i).to_pylist() for i in (0, 1)), np.diff(offsets), pa.compress(data.tobytes(), codec="zstd", asbytes=True), None)
+                size += len(data)
+                if size > BLOCK_BYTES:
+                    yield row(None, None, None, None, asked_ngrams(asked, order))
+                    block, size, asked = block + 1, 0, np.empty(0, np.int64)
+        if size:
+            yield row(None, None, None, None, asked_ngrams(asked, order))
+
+    def look_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        known = answers["gram"].to_numpy()
+        by_gram = np.argsort(known)
+        rows = tuple(c[by_gram] for c in (known, answers["log_p"].to_numpy(), answers["log_rest"].to_numpy()))
+        found = []
+        for sizes, packed in zip(texts["sizes"].to_pylist(), texts["texts"].to_pylist()):
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+            data = np.frombuffer(pa.decompress(packed, int(offsets[-1]), codec="zstd", asbytes=True), dtype=np.uint8)
+            grams, at = np.unique(text_ngrams(data, offsets, order), return_inverse=True)
+            logs = log_probabilities(grams, order, rows)[at] if len(known) else np.full(len(data), -np.log(256))
+            sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[offsets])
+            with np.errstate(invalid="ignore", divide="ignore"):
+                found.append(np.exp(-sums / np.array(sizes)))
+        score = pa.array(np.concatenate(found), from_pandas=True)
+        ids, langs = (pa.array([x for own in texts[c].to_pylist() for x in own], k) for c, k in (("ids", pa.int64()), ("langs", pa.string())))
+        return pa.table({"doc_id": ids, "lang": langs, "perplexity": score})
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    packed = stage(rows.mapInArrow(pack, PACKED), "text-blocks")
+    asked = packed.where("asked is not null").select(F.col("block").alias("asked_by"), F.explode("asked").alias("gram"))
+    answers = asked.join(model, "gram").groupBy("asked_by")
+    texts = packed.where("texts is not null").select("block", "ids", "langs", "sizes", "texts")
+    return texts.groupBy("block").cogroup(answers).applyInArrow(look_up, "doc_id long, lang string, perplexity double")
 
 
 def score(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for each row of ``docs(doc_id, text, lang)``.
 
     Trusted are texts that ``labels(doc_id, quality, toxic)`` calls good and not
-    toxic.  A language without trusted text takes the threshold of all; without
-    any trusted text all documents with text are kept.  A null or empty text
-    has no perplexity and is not kept.
+    toxic.  Where a language has few of them, its limit is twice the median of all
+    its documents; without any trusted text all documents with text are kept.  A null or empty text
+    has no perplexity and is not kept.  Each row is judged by its own text,
+    also if ids repeat or are null.
     """
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    docs = docs.select("doc_id", "text", "lang")
-    shards = model_shards(docs.sparkSession, train(docs.join(good, "doc_id", "left_semi")))
-    found = stage(perplexity(docs, shards), "perplexity").select(F.col("doc_id").alias("id"), "perplexity")
-    scored = docs.select("doc_id", "lang", (F.length("text") > 0).alias("some")).join(found, F.coalesce("doc_id", F.lit(-1)) == F.col("id"), "left")
-    scored = scored.select("doc_id", "lang", F.when(F.col("some"), F.col("perplexity")).alias("perplexity"))
-    trusted = scored.join(good, "doc_id", "left_semi")
-    at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    limits = stage(trusted.groupBy(F.col("lang").alias("of")).agg(at.alias("own")), "perplexity-limits")
-    overall = trusted.agg(at).first()[0]
-    threshold = F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf")))
-    scored = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("threshold", threshold)
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    # One in HELD_OUT trusted texts has no part in the training, so that the limits fit texts that the model doesn't know.
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    model = train(trusted_texts(docs.select("doc_id", "text"), good.where(~held_out)), ORDER)
+    scored = stage(perplexity(docs, model), "perplexity")
+    trusted = scored.join(good.where(held_out), "doc_id", "left_semi")
+    at = F.percentile_approx("perplexity", F.array(F.lit(0.5), F.lit(quantile)), F.lit(10_000))
+    own = F.when(F.count("perplexity") >= LEAST_HELD_OUT, F.get(at, 1) + MARGIN * (F.get(at, 1) - F.get(at, 0)))
+    limits = trusted.groupBy("lang").agg(own.alias("own"))
+    medians = scored.groupBy("lang").agg(F.percentile_approx("perplexity", F.lit(0.5)).alias("median"))
+    limits = medians.join(limits, medians.lang.eqNullSafe(limits.lang), "left")
+    limits = stage(limits.select(medians.lang.alias("of"), F.coalesce("own", 2 * F.col("median")).alias("threshold")), "perplexity-limits")
+    scored = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return scored.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
 
