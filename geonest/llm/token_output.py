@@ -112,6 +112,12 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark finds it on, so that executors write to the same one."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
@@ -127,6 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     end = end_id.to_bytes(4, "little")
+    folder = _qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -175,7 +182,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield _batch(rows)
 
-    spread = manifest.select("path", "start").repartition("path")
+    # The manifest is so small that its rows would be put into one task if their number weren't given.
+    spread = manifest.select("path", "start").repartition(max(1, manifest.count()), "path")
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
