@@ -20,6 +20,8 @@ from geonest.operators.staging import stage
 # Longest n-gram that fits below the top byte.
 MOST = 7
 LENGTH_AT = 56
+# Bytes of text whose n-grams a task holds at once; each takes some dozens of bytes meanwhile.
+TEXT_BYTES = 1_000_000
 
 
 def text_ngrams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
@@ -70,7 +72,7 @@ def train(texts: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
+            for _, _, data, offsets in text_blocks(batch.column(0), TEXT_BYTES):
                 grams, n = np.unique(text_ngrams(data, offsets, order), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n.astype(np.int64))], ["gram", "n"])
 

@@ -10,6 +10,7 @@ that trusted texts of its language have which were held out of the training.
 
 from __future__ import annotations
 
+import bz2
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geonest.llm.ngram_model import asked_ngrams, log_probabilities, text_ngrams, train
+from geonest.llm.ngram_model import TEXT_BYTES, asked_ngrams, log_probabilities, text_ngrams, train
 from geonest.llm.shingles import text_blocks
 from geonest.operators.staging import stage
 from geonest.sources.tables import read_table
@@ -74,10 +75,10 @@ def perplexity(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFra
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "ids", "langs", "sizes", "texts", "asked"])
 
         for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column(2)):
+            for first, end, data, offsets in text_blocks(batch.column(2), TEXT_BYTES):
                 own = batch.slice(first, end - first)
                 asked = np.union1d(asked, text_ngrams(data, offsets, order))
-                yield row(*(own.column(i).to_pylist() for i in (0, 1)), np.diff(offsets), pa.compress(data.tobytes(), codec="zstd", asbytes=True), None)
+                yield row(*(own.column(i).to_pylist() for i in (0, 1)), np.diff(offsets), bz2.compress(data.tobytes()), None)
                 size += len(data)
                 if size > BLOCK_BYTES:
                     yield row(None, None, None, None, asked_ngrams(asked, order))
@@ -92,7 +93,7 @@ def perplexity(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFra
         found = []
         for sizes, packed in zip(texts["sizes"].to_pylist(), texts["texts"].to_pylist()):
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-            data = np.frombuffer(pa.decompress(packed, int(offsets[-1]), codec="zstd", asbytes=True), dtype=np.uint8)
+            data = np.frombuffer(bz2.decompress(packed), dtype=np.uint8)
             grams, at = np.unique(text_ngrams(data, offsets, order), return_inverse=True)
             logs = log_probabilities(grams, order, rows)[at] if len(known) else np.full(len(data), -np.log(256))
             sums = np.diff(np.concatenate([[0], np.cumsum(logs)])[offsets])
