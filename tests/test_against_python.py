@@ -10,6 +10,7 @@ import pytest
 import brute_force as ref
 from compare import norm, spark_bag
 
+from geonest.operators.aggregates import windowed_member_events
 from geonest.plans import dimensions, graph, loads, logs, responses, search, snapshots, statistics, topics
 from geonest.streaming import jobs
 
@@ -245,7 +246,7 @@ def test_windowed_member_events(spark, data):
     expected = [(a, s, s + dt.timedelta(hours=1), u, d) for (a, s), (u, d) in counts.items()]
     assert spark_bag(jobs.stream_windowed_member_events(spark, data)) == bag(expected)
     assert spark_bag(jobs.stream_windowed_member_events(spark, data, max_files=1)) == bag(expected)
-    batch = topics.windowed_member_events(
+    batch = windowed_member_events(
         __import__("geonest.sources.topic", fromlist=["x"]).decoded_records(topics.records(spark, data))
     )
     assert spark_bag(batch) == bag(expected)
