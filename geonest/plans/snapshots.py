@@ -97,6 +97,13 @@ def dedupe_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(flat_rows(spark, data_dir), list(FLAT_NAMES), "copies")
 
 
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """The stored rows of each agglomeration's latest extraction; rows without an id have none."""
+    docs = docs.where(F.col("id").isNotNull())
+    latest = docs.groupBy("id").agg(F.max("extracted_at").alias("extracted_at"))
+    return docs.join(latest, ["id", "extracted_at"], "left_semi")
+
+
 def latest_snapshot_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten only each agglomeration's latest snapshot, dropping identical rows.
 
@@ -104,10 +111,7 @@ def latest_snapshot_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     back happens at document level (a few rows per id), before exploding, so
     a very large agglomeration does not skew it.
     """
-    docs = snapshots(spark, data_dir).where(F.col("id").isNotNull())
-    latest = docs.groupBy("id").agg(F.max("extracted_at").alias("extracted_at"))
-    current = docs.join(latest, ["id", "extracted_at"], "left_semi")
-    return flatten(current, keep=("extracted_at",)).distinct()
+    return flatten(latest_documents(snapshots(spark, data_dir)), keep=("extracted_at",)).distinct()
 
 
 def nest_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
