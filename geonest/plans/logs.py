@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geonest.functions.dates import utc_date
 from geonest.operators.ranking import top_k
 from geonest.session import run_dir
 from geonest.sources.logs import log_records, unparsed_lines
@@ -80,3 +81,48 @@ def log_error_spikes(spark: SparkSession, data_dir: str, min_errors: int = 5, fa
         F.lit(False),
     )
     return with_base.select("hour", "lines", "errors", "baseline", spike.alias("spike"))
+
+
+# Events of the load jobs, each with the number that it reports.
+EXTRACTED = r"\AExtraídas ([0-9]+) aglomerações do registro\z"
+TRANSFORMED = r"\ATransformados ([0-9]+) registros \(municípios achatados\)\z"
+UPLOADED = r"\ASegment ingest: ([0-9]{3}) OK\z"
+APPENDED = r"\ABatch [0-9]+ appended to sql store in ([0-9]+\.[0-9]+)s\z"
+
+
+def job_log_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the load jobs did on each UTC day: documents, flat rows, uploads by outcome, SQL appends and their seconds.
+
+    Days without any of these events have no row.
+    """
+
+    def reported(pattern: str, type_: str) -> Column:
+        return F.nullif(F.regexp_extract("event", pattern, 1), F.lit("")).try_cast(type_)
+
+    found = log_records(lines(spark, data_dir)).select(
+        utc_date(F.col("ts")).alias("day"),
+        reported(EXTRACTED, "long").alias("documents"),
+        reported(TRANSFORMED, "long").alias("flat_rows"),
+        reported(UPLOADED, "int").alias("status"),
+        reported(APPENDED, "double").alias("seconds"),
+    ).where("coalesce(documents, flat_rows, status, seconds) is not null")
+    # Equal durations are combined first: the window then orders a day's different durations, not its events.
+    per_duration = found.groupBy("day", "seconds").agg(
+        F.sum("documents").alias("documents"),
+        F.sum("flat_rows").alias("flat_rows"),
+        F.count_if(F.col("status") < 400).alias("uploads_ok"),
+        F.count_if(F.col("status") >= 400).alias("uploads_failed"),
+        F.count("seconds").alias("appends"),
+    )
+    day = Window.partitionBy("day")
+    up_to = F.sum("appends").over(day.orderBy("seconds").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = per_duration.withColumns({"up_to": up_to, "all": F.sum("appends").over(day)})
+    return ranked.groupBy("day").agg(
+        F.coalesce(F.sum("documents"), F.lit(0)).cast("long").alias("documents"),
+        F.coalesce(F.sum("flat_rows"), F.lit(0)).cast("long").alias("flat_rows"),
+        F.sum("uploads_ok").alias("uploads_ok"),
+        F.sum("uploads_failed").alias("uploads_failed"),
+        F.sum("appends").alias("sql_appends"),
+        (F.sum(F.col("seconds") * F.col("appends")) / F.nullif(F.sum("appends"), F.lit(0))).alias("sql_seconds_avg"),
+        F.min(F.when(100 * F.col("up_to") >= 95 * F.col("all"), F.col("seconds"))).alias("sql_seconds_p95"),
+    )
