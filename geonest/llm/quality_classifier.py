@@ -121,8 +121,6 @@ def score(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     also if ids repeat or are null.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    # Written first, so that Spark knows its size: only above the session's broadcast limit are trusted texts shuffled.
-    good = stage(good, "trusted-ids")
     # One in HELD_OUT trusted texts has no part in the training, so that the limits fit texts that the model doesn't know.
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     model = train(trusted_texts(docs.select("doc_id", "text"), good.where(~held_out)), ORDER)
