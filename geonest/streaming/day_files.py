@@ -120,7 +120,8 @@ def append_decoded(table: DayTable) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that appends topic records to ``table`` by UTC day of the event, each once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_positions(decoded_records(batch), f"{table.root}/rows", table.stored, POSITION, batch_id, "kafka_offset")
+        # Stored positions go first, by the raw records: finding the smallest offset would else decode all of them once more.
+        fresh = decoded_records(new_positions(batch, f"{table.root}/rows", table.stored, POSITION, batch_id, "kafka_offset"))
         parts = {"merge": F.lit(0), BATCH_COL: F.lit(batch_id).cast("long"), "day": utc_date(F.col("event_time"))}
         table.write(fresh.withColumns(parts))
 

@@ -167,6 +167,19 @@ def test_small_files_merge_and_the_stream_goes_on(spark, small_dir, lake):
     assert content(table) == expected
 
 
+def test_an_append_reads_each_payload_once(spark, lake):
+    table, parts = lake
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    append_decoded(table)(parts[2].withColumn("record_value", counted("record_value")), 2)
+    assert 0 < read.value <= parts[2].count()
+
+
 def test_small_target_allows_more_files(lake):
     table, _ = lake
     table.merge_small_files(4000)
