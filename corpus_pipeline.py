@@ -13,6 +13,7 @@ from geonest.llm.jaccard_join import near_duplicate_groups
 from geonest.llm.quality_classifier import score
 from geonest.llm.source_mixing import mix_sources, take
 from geonest.llm.token_output import token_digest
+from geonest.operators.id_filter import split_by_ids
 from geonest.operators.staging import stage
 from geonest.sources.tables import read_table
 
@@ -63,5 +64,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``dropped``."""
-    dropped = stage(dropped.select("doc_id"), "dropped-documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return split_by_ids(docs, dropped.select("doc_id"))[1]

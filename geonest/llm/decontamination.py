@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geonest.llm.words import with_window_hashes
+from geonest.operators.id_filter import split_by_ids
 from geonest.operators.staging import stage
 from geonest.sources.tables import read_table
 
@@ -102,7 +103,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """``docs`` without the contaminated documents."""
     found = contamination(docs, benchmark, window)
     bad = found.where(is_contaminated(F.size("positions"), F.col("n_words"))).select("doc_id")
-    return docs.join(stage(bad, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    return split_by_ids(docs, bad)[1]
 
 
 def without_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -6,7 +6,8 @@ The join is exact.  Its steps:
    the set (equal sets share it) and *block keys*.  A set is dealt into more
    blocks than two linked sets can differ in elements, so linked sets agree in
    at least one block and share its key.
-2. Sets that share a key are candidates.  Their connected components are small
+2. Keys are most of what the join moves, so they travel packed, many to a row.
+   Sets that share a key are candidates.  Their connected components are small
    families, and unrelated texts practically never meet.
 3. Each family's sets go into a prefix tree, which finds all links in it.
 
@@ -27,18 +28,67 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geonest.llm.components import components
 from geonest.llm.prefix_tree import linked_groups
 from geonest.llm.shingles import mix, shingle_sets
+from geonest.operators.id_filter import possible_rows
 from geonest.operators.staging import stage
 
 # Sets of one size class share their number of blocks; a class ends at 1.5 times its start.
 CLASS_GROWTH = 1.5
 # Ways to deal a set into blocks, tried until enough blocks are filled.
 DEALS = 8
+# Texts in which a task looks for common shingles at once.
+COUNTED_TOGETHER = 5000
+# Keys that a task gathers before it passes them on, and about how many a group of them has.
+PACKED_KEYS = 1_000_000
+# Bytes of text that have about as many keys.
+TEXT_OF_GROUP = 12_000_000
+# What a packed key consists of: its upper 48 bits and the set's number in its pack.
+PACKED = np.dtype([("high", "<u4"), ("low", "<u2"), ("of", "<u2")])
+DESCRIBED = "doc_id long, n_shingles long, set_id long, number long, slot int, first long, packed binary"
+
+
+def pack_keys(keys: list[np.ndarray], first: int, slots: int) -> pa.RecordBatch:
+    """Rows ``slot, first, packed`` of the keys of consecutive sets, the first of which has the number ``first``.
+
+    A key's slot follows from its uppermost bits.  Keys of a slot are in order
+    and stored byte by byte (all first bytes, then all second ones), so that
+    what is alike stands together and is compressed away.
+    """
+    flat = np.concatenate(keys)
+    order = np.argsort(flat)
+    flat = flat[order]
+    entries = np.empty(len(flat), dtype=PACKED)
+    entries["high"], entries["low"] = flat >> np.uint64(32), (flat >> np.uint64(16)) & np.uint64(0xFFFF)
+    entries["of"] = np.repeat(np.arange(len(keys)), [len(k) for k in keys])[order]
+    slot = ((flat >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1])))
+    planes = [part.view(np.uint8).reshape(len(part), -1).T.tobytes() for part in np.split(entries, starts[1:])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(slot[starts]), pa.array(np.full(len(starts), first)), pa.array(planes, pa.binary())], ["slot", "first", "packed"]
+    )
+
+
+def sets_that_meet(packs: pa.Table) -> pa.Table:
+    """Links ``a, b`` from the sets of each key in ``packs(first, packed)`` to the first of them."""
+    keys, numbers = [], []
+    for first, packed in zip(packs["first"].to_pylist(), packs["packed"]):
+        planes = np.frombuffer(packed.as_buffer(), dtype=np.uint8).reshape(PACKED.itemsize, -1)
+        entries = np.ascontiguousarray(planes.T).view(PACKED).reshape(-1)
+        keys.append(entries["high"].astype(np.uint64) << np.uint64(16) | entries["low"])
+        numbers.append(first + entries["of"].astype(np.int64))
+    key, number = np.concatenate(keys), np.concatenate(numbers)
+    order = np.argsort(key)
+    key, number = key[order], number[order]
+    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    least = np.repeat(np.minimum.reduceat(number, starts), np.diff(np.append(starts, len(key))))
+    links = np.unique(np.stack([number, least], axis=1)[number != least], axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def block_keys(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
@@ -81,24 +131,31 @@ def _set_id(elements: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
+def _filled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with the columns of ``DESCRIBED`` that it lacks, as nulls."""
+    kinds = {name: {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind] for name, kind in (c.split() for c in DESCRIBED.split(", "))}
+    own = batch.schema.names
+    return pa.RecordBatch.from_arrays([batch.column(c) if c in own else pa.nulls(len(batch), k) for c, k in kinds.items()], list(kinds))
+
+
 def _common_shingles(docs: DataFrame, words: int, share: float) -> np.ndarray:
     """Shingles in about ``share`` of all documents or more, sorted.
 
-    Each Arrow batch reports the shingles that reach the share in it, so there
+    Each batch of texts reports the shingles that reach the share in it, so there
     can't be more of them than the mean number of n-grams of a text divided by
     ``share``, whatever the number of documents.
     """
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
+        for texts in (b.column(0).slice(at, COUNTED_TOGETHER) for b in batches for at in range(0, len(b), COUNTED_TOGETHER)):
+            sets = [s for s in shingle_sets(texts, words) if len(s)]
             keys, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
             keep = counts >= max(5, share * len(sets))
             yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], ["key", "n"])
 
     # Few documents in a batch would say little about shares, so small partitions are read together.
     n_docs = docs.count()
-    together = docs.select("text").coalesce(max(1, n_docs // 5000))
+    together = docs.select("text").coalesce(max(1, n_docs // COUNTED_TOGETHER))
     found = together.mapInArrow(frequent, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     found = found.where(F.col("n") >= F.lit(share * n_docs)).select("key")
     return np.sort(found.toPandas()["key"].to_numpy(np.int64).view(np.uint64))
@@ -124,41 +181,50 @@ def near_duplicate_groups(
     common = _common_shingles(docs, words, common_share) if common_share else np.empty(0, np.uint64)
     shared = spark.sparkContext.broadcast(common)
 
+    slots = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_OF_GROUP
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task gives the keys of equal sets once: they have one id, by which they belong together anyway.
         given: set[int] = set()
+        number = first = TaskContext.get().partitionId() << 33
+        keys, n_keys = [], 0
+        frequent = shared.value
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            frequent = shared.value
-            for elements in shingle_sets(batch.column(1), words):
+            sizes, ids, numbers = [], [], []
+            for doc_id, elements in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 sizes.append(len(elements))
-                if not len(elements):
-                    ids.append(None)
-                    keys.append(None)
-                    continue
-                ids.append(set_id := _set_id(elements))
-                if set_id in given:
-                    keys.append(None)
+                ids.append(set_id := _set_id(elements) if len(elements) else None)
+                if set_id is None or doc_id is None or set_id in given:
+                    numbers.append(None)
                     continue
                 given.add(set_id)
                 at = np.searchsorted(frequent, elements)
                 is_common = np.concatenate([frequent, elements[:1]])[at] == elements if len(frequent) else np.zeros(len(elements), bool)
-                keys.append(block_keys(elements, is_common, percent).view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"],
-            )
-
-    described = stage(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>"), "shingle-keys")
+                keys.append(block_keys(elements, is_common, percent))
+                n_keys += len(keys[-1])
+                numbers.append(number)
+                number += 1
+                if n_keys >= PACKED_KEYS or len(keys) > np.iinfo(PACKED["of"]).max:
+                    yield _filled(pack_keys(keys, first, slots))
+                    first, keys, n_keys = number, [], 0
+            columns = [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, ids, numbers))]
+            yield _filled(pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "number"]))
+        if keys:
+            yield _filled(pack_keys(keys, first, slots))
+
+    rows = stage(docs.mapInArrow(describe, DESCRIBED), "shingle-keys")
+    described = rows.where("packed is null").select("doc_id", "n_shingles", "set_id", "number")
 
     known = described.where("doc_id is not null and set_id is not null")
-    keyed = known.select("set_id", F.explode("keys").alias("key"))
-    # Keys are many, so they are shuffled once: in order of set ids, the first set of a key is known when the others come.
-    met = keyed.withColumn("first", F.first("set_id").over(Window.partitionBy("key").orderBy("set_id")))
-    candidates = met.where("first < set_id").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    met = rows.where("packed is not null").select("slot", "first", "packed").groupBy("slot")
+    met = stage(met.applyInArrow(lambda packs: sets_that_meet(packs.drop_columns("slot")), "a long, b long").distinct(), "sets-that-meet")
+    for end in ("a", "b"):
+        met = met.join(known.select(F.col("number").alias(end), F.col("set_id").alias(f"set_{end}")), end)
+    candidates = met.where("set_a != set_b").select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
     families = components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
     one_each = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(families, "set_id")
+    one_each = stage(one_each, "family-documents")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +239,7 @@ def near_duplicate_groups(
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["set_id", "family", "elements"])
 
-    sets = docs.join(one_each, "doc_id").select("set_id", "family", "text")
+    sets = possible_rows(docs, one_each).join(one_each, "doc_id").select("set_id", "family", "text")
     sets = stage(sets.mapInArrow(members, "set_id long, family long, elements array<long>"), "family-sets")
     grouped, links = _portions(sets, percent, largest_family)
 

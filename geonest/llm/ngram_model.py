@@ -21,7 +21,7 @@ from geonest.operators.staging import stage
 MOST = 7
 LENGTH_AT = 56
 # Bytes of text whose n-grams a task holds at once; each takes some dozens of bytes meanwhile.
-TEXT_BYTES = 1_000_000
+TEXT_BYTES = 250_000
 
 
 def text_ngrams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:

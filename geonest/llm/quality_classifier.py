@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from geonest.llm.ngram_model import TEXT_BYTES, asked_ngrams, log_probabilities, text_ngrams, train
 from geonest.llm.shingles import text_blocks
+from geonest.operators.id_filter import split_by_ids
 from geonest.operators.staging import stage
 from geonest.sources.tables import read_table
 
@@ -32,35 +33,12 @@ HELD_OUT = 4
 # With fewer held-out texts a language takes twice the median of all its documents.
 LEAST_HELD_OUT = 20
 BLOCK_BYTES = 32_000_000
-# Bits of the filter that finds trusted texts while they are read: 2 MB, whatever their number.
-FILTER_BITS = 1 << 24
-BITMAP_BITS = 32_768
 PACKED = "block long, ids array<long>, langs array<string>, sizes array<long>, texts binary, asked array<long>"
 
 
 def trusted_texts(docs: DataFrame, good: DataFrame) -> DataFrame:
-    """Rows of ``docs(doc_id, text)`` whose id is in ``good(doc_id)``.
-
-    Few documents are trusted, so a bit filter of fixed size first drops most
-    others where they are read, and the exact join shuffles what is left.
-    """
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)) + 1
-    maps = good.groupBy(F.call_function("bitmap_bucket_number", place).alias("at"))
-    maps = maps.agg(F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", place)).alias("bits"))
-    bits = np.zeros((FILTER_BITS // BITMAP_BITS + 1, BITMAP_BITS // 8), dtype=np.uint8)
-    for row in maps.collect():
-        bits[row.at] = np.frombuffer(row.bits, dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for batch in batches:
-            # A bitmap numbers its bits from 0 and the first one is number 1.
-            at = batch.column(2).to_numpy() - 1 + BITMAP_BITS
-            yield batch.select([0, 1]).filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
-
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", place.alias("place"))
-    return rows.mapInArrow(possible, "doc_id long, text string").join(good, "doc_id", "left_semi")
+    """Rows of ``docs(doc_id, text)`` whose id is in ``good(doc_id)``; hardly any text is shuffled for that."""
+    return split_by_ids(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), good)[0]
 
 
 def perplexity(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:

@@ -15,7 +15,8 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 # Texts are hashed in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 4_000_000
+# Meanwhile a block takes some forty times its size.
+BLOCK_BYTES = 1_000_000
 
 
 def _byte_values() -> np.ndarray:

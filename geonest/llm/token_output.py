@@ -30,9 +30,11 @@ from geonest.sources.tables import read_table
 
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+# Words whose ids a worker remembers; each takes about 330 bytes.
+REMEMBERED = 200_000
 BATCH_BYTES = 16_000_000
+# Documents whose words a worker holds at once.
+ENCODED_TOGETHER = 400
 # str.split() takes these for white space, the tokenizer has tokens for them.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
@@ -147,8 +149,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         with system.open_output_stream(local) as out:
             writer = PlaneWriter(out, bits)
             for batch in chain([first], batches):
-                for start in range(0, len(batch), 1000):
-                    ids, texts = (c.to_pylist() for c in batch.slice(start, 1000).columns)
+                for start in range(0, len(batch), ENCODED_TOGETHER):
+                    ids, texts = (c.to_pylist() for c in batch.slice(start, ENCODED_TOGETHER).columns)
                     for doc_id, found in zip(ids, encode(texts)):
                         writer.add(doc_id, found + end)
             writer.close()

@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 
-from geonest.llm.jaccard_join import near_duplicate_groups
+from geonest.llm.jaccard_join import near_duplicate_groups, pack_keys, sets_that_meet
 from geonest.llm.prefix_tree import PrefixTree
 from geonest.llm.shingles import shingle_sets
 
@@ -96,3 +97,18 @@ def test_tree_finds_all_similar_sets():
         for i, a in enumerate(sets):
             near = {j for j, b in enumerate(sets) if 100 * len(np.intersect1d(a, b)) >= 70 * len(np.union1d(a, b))}
             assert set(tree.similar(i, 70).tolist()) == near
+
+
+def test_packed_keys_are_small_and_find_all_that_meet():
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 1 << 64, 100, dtype=np.uint64) for _ in range(400)]
+    for i in range(0, 300, 3):
+        sets[i + 1][7] = sets[i][3]
+    packs = [pack_keys(sets[:150], 1000, 9), pack_keys(sets[150:], 1150, 9)]
+    assert sum(len(p) for pack in packs for p in pack["packed"].to_pylist()) == 8 * 400 * 100
+    table = pa.Table.from_batches(packs)
+    links = set()
+    for slot in range(9):
+        own = sets_that_meet(table.filter(pa.compute.equal(table["slot"], slot)))
+        links |= {(r["a"], r["b"]) for r in own.to_pylist()}
+    assert links == {(1000 + i + 1, 1000 + i) for i in range(0, 300, 3)}
