@@ -17,7 +17,9 @@ from functools import lru_cache
 from itertools import chain
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +37,9 @@ REMEMBERED = 200_000
 BATCH_BYTES = 16_000_000
 # Documents whose words a worker holds at once.
 ENCODED_TOGETHER = 400
-# str.split() takes these for white space, the tokenizer has tokens for them.
+# Words that the tokenizer's model gets in one call.
+ASKED_TOGETHER = 2000
+# Arrow takes these for white space, the tokenizer has tokens for them.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = re.compile(rf"[^\S{SEPARATORS}]+")
 # Stands for letters that become several, as U+0130 does. No piece of a text has a space.
@@ -48,6 +52,8 @@ class _LetterTable(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        # Stands between words that are translated together.
+        self[ord("\n")] = "\n"
 
     def __missing__(self, code: int) -> str:
         letter = self.tokenizer.normalizer.normalize_str(chr(code))
@@ -62,47 +68,92 @@ class WordEncoder:
     No token of such a tokenizer spans white space, so a text's ids are those
     of its words.  Most words are Latin letters with or without punctuation
     behind them.  The tokenizer treats those two as separate pieces and letters
-    one by one, so its model can be asked directly, which is much faster than
-    encoding each new word as a text.
+    one by one, so its model can be asked directly, for many words in one call,
+    which is much faster than encoding each new word as a text.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        self.by_space = Tokenizer(self.model)
+        self.by_space.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.by_space.get_vocab()
+        suffix = getattr(self.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.letters = _LetterTable(self.tokenizer)
         self.known: dict[str, bytes] = {"": b""}
 
-    def _remember(self, words: set[str]) -> None:
+    def _ask(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, written as the model sees them."""
+        found = self.by_space.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        found = np.array(found, dtype="<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[found]) + 4).tolist()
+        if len(ends) != len(words):
+            # The model doesn't mark where words end.
+            return [_packed([token.id for token in self.model.tokenize(word)]) for word in words]
+        data = found.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _remember(self, words: list[str]) -> None:
         whole = []
+        plain, accented = ([], []), ([], [])
         for word in words:
             stem = word.rstrip(punctuation)
-            letters = stem.translate(self.letters) if stem.isalpha() and max(stem) < "\u0300" else SEVERAL
-            if SEVERAL not in letters:
-                found = self.model.tokenize(letters)
-                mark = word[len(stem) :]
-                if mark not in self.known:
-                    self.known[mark] = _packed(self.tokenizer.encode(mark, add_special_tokens=False).ids)
-                self.known[word] = _packed([token.id for token in found]) + self.known[mark]
+            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0300"):
+                own, stems = plain if stem.isascii() else accented
+                own.append(word)
+                stems.append(stem)
             else:
                 whole.append(word)
+        for own, stems in (plain, accented):
+            # Many words are translated at once, which is fast for ASCII letters.
+            seen = "\n".join(stems).translate(self.letters).split("\n")
+            asked = [letters for letters in dict.fromkeys(seen) if letters and SEVERAL not in letters]
+            answers = (self._ask(asked[at : at + ASKED_TOGETHER]) for at in range(0, len(asked), ASKED_TOGETHER))
+            ids = dict(zip(asked, chain.from_iterable(answers)))
+            for word, stem, letters in zip(own, stems, seen):
+                if letters not in ids:
+                    whole.append(word)
+                elif len(word) == len(stem):
+                    self.known[word] = ids[letters]
+                else:
+                    mark = word[len(stem) :]
+                    if mark not in self.known:
+                        self.known[mark] = _packed(self.tokenizer.encode(mark, add_special_tokens=False).ids)
+                    self.known[word] = ids[letters] + self.known[mark]
         for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self.known[word] = _packed(found.ids)
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [_words(text or "") for text in texts]
+    def __call__(self, texts: list[str | None] | pa.Array) -> list[bytes]:
+        split = _words(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        coded = pc.list_flatten(split).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        self._remember(set(chain.from_iterable(split)).difference(self.known))
-        word_ids = self.known.__getitem__
-        return [b"".join(map(word_ids, words)) for words in split]
-
-
-def _words(text: str) -> list[str]:
-    """The text between the tokenizer's white space."""
-    return SPACE.split(text) if any(mark in text for mark in SEPARATORS) else text.split()
+            # Most words of a large collection are found once; those met again are worth their room.
+            self.known = {"": b""} | {word: self.known[word] for word in words if word in self.known}
+        self._remember([word for word in words if word not in self.known])
+        ids = [self.known[word] for word in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # Each word of the texts takes its ids from those of the distinct words.
+        word = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(ids), dtype="<u4")[at].tobytes()
+        of_text = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        bounds = (4 * ends[np.concatenate([[0], np.cumsum(of_text)])]).tolist()
+        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
+def _words(texts: pa.Array) -> pa.Array:
+    """For each text a list of what is between the tokenizer's white space."""
+    if pc.any(pc.match_substring_regex(texts, f"[{SEPARATORS}]")).as_py():
+        return pa.array([None if text is None else SPACE.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(texts)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -150,8 +201,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             writer = PlaneWriter(out, bits)
             for batch in chain([first], batches):
                 for start in range(0, len(batch), ENCODED_TOGETHER):
-                    ids, texts = (c.to_pylist() for c in batch.slice(start, ENCODED_TOGETHER).columns)
-                    for doc_id, found in zip(ids, encode(texts)):
+                    ids, texts = batch.slice(start, ENCODED_TOGETHER).columns
+                    for doc_id, found in zip(ids.to_pylist(), encode(texts)):
                         writer.add(doc_id, found + end)
             writer.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_docs": writer.n_docs, "n_ids": writer.n_ids}])
