@@ -13,8 +13,9 @@ The join is exact.  Its steps:
 
 A family too large for one task is first compared with one of its sets.
 Members close to that set are linked to it, and by the triangle inequality
-only those near the rim can have links to the others; what remains is compared
-block by block.
+only those near the rim can have links to the others.  What remains is split
+into smaller families by short bit vectors, which differ in no more places than
+the sets do in elements.
 
 Rows: a null or empty text has no n-grams and no link.  A text shorter than n
 words has one n-gram, the whole sequence.  A row without an id gets its number
@@ -50,6 +51,8 @@ PACKED_KEYS = 1_000_000
 TEXT_OF_GROUP = 12_000_000
 # What a packed key consists of: its upper 48 bits and the set's number in its pack.
 PACKED = np.dtype([("high", "<u4"), ("low", "<u2"), ("of", "<u2")])
+# Sets whose bit vectors are compared with all others at once.
+COMPARED_TOGETHER = 64
 DESCRIBED = "doc_id long, n_shingles long, set_id long, number long, slot int, first long, packed binary"
 
 
@@ -91,6 +94,51 @@ def sets_that_meet(packs: pa.Table) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def size_classes(size: int, percent: int) -> list[int]:
+    """The classes of a set by its size; sets that link have one in common."""
+    klass = int(np.floor(np.log(size) / np.log(CLASS_GROWTH) + 1e-9))
+    return [klass, klass + 1] if 100 * size >= percent * int(CLASS_GROWTH ** (klass + 1)) else [klass]
+
+
+def most_differing(klass: int, percent: int) -> int:
+    """In how many elements two sets of a class can differ if they link."""
+    return int((100 - percent) * 2 * CLASS_GROWTH ** (klass + 1)) // (100 + percent)
+
+
+def parity_bits(elements: np.ndarray, klass: int, percent: int) -> bytes:
+    """Whether an odd number of elements falls on each of some places, as bits.
+
+    An element more or less changes one bit.  There are so many places that
+    unrelated sets of the class differ in far more of them than linked ones can.
+    """
+    places = 1 << max(6, (4 * most_differing(klass, percent)).bit_length())
+    counts = np.bincount((elements % np.uint64(places)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def sets_that_may_link(table: pa.Table, percent: int) -> pa.Table:
+    """Links ``a, b`` that join all sets of ``table(set_id, size, bits)`` which may be similar enough."""
+    order = np.argsort(sizes := table["size"].to_numpy())
+    ids, sizes = table["set_id"].to_numpy()[order], sizes[order]
+    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+    bits = np.ascontiguousarray(bits[order].T)
+    group = np.arange(len(ids))
+    for start in range(0, len(ids), COMPARED_TOGETHER):
+        end = min(start + COMPARED_TOGETHER, len(ids))
+        # The others are as large or larger, but not too large for a link.
+        last = np.searchsorted(percent * sizes, 100 * sizes[end - 1], "right")
+        differing = np.zeros((end - start, last - start), dtype=np.int32)
+        for word in bits:
+            differing += np.bitwise_count(word[start:end, None] ^ word[None, start:last])
+        near = (100 + percent) * differing <= (100 - percent) * (sizes[start:end, None] + sizes[None, start:last])
+        for row in np.flatnonzero(near.sum(axis=1) > 1):
+            met = np.unique(group[start + np.flatnonzero(near[row])])
+            if len(met) > 1:
+                group[np.isin(group, met)] = met[0]
+    linked = group != np.arange(len(ids))
+    return pa.table({"a": ids[linked], "b": ids[group[linked]]})
+
+
 def block_keys(elements: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if their similarity is ``percent`` hundredths or more.
 
@@ -101,14 +149,9 @@ def block_keys(elements: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     every deal, so two linked sets meet in the first deal that counts for one
     of them.
     """
-    size = len(elements)
-    klass = int(np.floor(np.log(size) / np.log(CLASS_GROWTH) + 1e-9))
-    classes = [klass]
-    if 100 * size >= percent * int(CLASS_GROWTH ** (klass + 1)):
-        classes.append(klass + 1)
     keys = []
-    for k in classes:
-        differing = int((100 - percent) * 2 * CLASS_GROWTH ** (k + 1)) // (100 + percent)
+    for k in size_classes(len(elements), percent):
+        differing = most_differing(k, percent)
         blocks = differing + 1 + (100 - percent) * differing // 160
         for deal in range(DEALS):
             dealt = elements[~common] if deal < DEALS // 2 else elements
@@ -149,9 +192,15 @@ def _common_shingles(docs: DataFrame, words: int, share: float) -> np.ndarray:
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (b.column(0).slice(at, COUNTED_TOGETHER) for b in batches for at in range(0, len(b), COUNTED_TOGETHER)):
             sets = [s for s in shingle_sets(texts, words) if len(s)]
-            keys, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
-            keep = counts >= max(5, share * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], ["key", "n"])
+            least = int(np.ceil(max(5, share * len(sets))))
+            flat = np.concatenate(sets or [np.empty(0, np.uint64)])
+            del sets
+            flat.sort()
+            # In order, a shingle found so often equals the one that many places before.
+            last = flat[least - 1 :]
+            keys = np.unique(last[last == flat[: len(last)]])
+            counts = np.searchsorted(flat, keys, "right") - np.searchsorted(flat, keys)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     # Few documents in a batch would say little about shares, so small partitions are read together.
     n_docs = docs.count()
@@ -287,9 +336,31 @@ def _portions(sets: DataFrame, percent: int, largest: int) -> tuple[DataFrame, D
     rest = seen.join(nearest, "family").where(
         ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
     )
-    blocks = rest.groupBy("family").agg(F.ceil(2 * F.count("*") / largest).alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    rest = rest.join(blocks, "family").select("family", "set_id", "elements", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
-    rest = rest.select("set_id", "family", "elements", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for set_id, family, elements in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                elements = elements.values.to_numpy().view(np.uint64)
+                rows += [(set_id, family, k, len(elements), parity_bits(elements, k, percent)) for k in size_classes(len(elements), percent)]
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["set_id", "family", "class", "size", "bits"])
+
+    short = rest.select("set_id", "family", "elements").mapInArrow(shorten, "set_id long, family long, class int, size long, bits binary")
+    short = _blocks(stage(short, "parity-bits"), ["family", "class"], 4 * largest).groupBy("family", "class", "i", "j")
+    near = short.applyInArrow(lambda sets: sets_that_may_link(sets, percent), "a long, b long")
+    smaller = components(near).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    rest = _blocks(rest.select("set_id", "elements").join(smaller, "set_id"), ["family"], largest)
+    rest = rest.select("set_id", "family", "elements", "i", "j")
     links = seen.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
     return small.unionByName(rest), links
+
+
+def _blocks(rows: DataFrame, by: list[str], largest: int) -> DataFrame:
+    """``rows`` with portions ``(i, j)`` of their group: any two rows of a group are together in one of about ``largest`` rows."""
+    n = F.count("*")
+    counts = rows.groupBy(*by).agg(F.when(n <= largest, F.lit(1)).otherwise(F.ceil(2 * n / largest)).cast("long").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    rows = rows.join(counts, by).withColumns({"own": own, "met": F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))})
+    return rows.withColumns({"i": F.least("own", "met"), "j": F.greatest("own", "met")}).drop("own", "met", "blocks")

@@ -45,6 +45,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, bytes, offsets)`` of consecutive rows; a null text has no bytes."""
+    # A worker lives long: what earlier batches left unused in Arrow's pool goes back to the system.
+    pa.default_memory_pool().release_unused()
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute
 import pytest
 
-from geonest.llm.jaccard_join import near_duplicate_groups, pack_keys, sets_that_meet
+from geonest.llm.jaccard_join import _portions, near_duplicate_groups, pack_keys, sets_that_meet
 from geonest.llm.prefix_tree import PrefixTree
 from geonest.llm.shingles import shingle_sets
 
@@ -112,3 +112,18 @@ def test_packed_keys_are_small_and_find_all_that_meet():
         own = sets_that_meet(table.filter(pa.compute.equal(table["slot"], slot)))
         links |= {(r["a"], r["b"]) for r in own.to_pylist()}
     assert links == {(1000 + i + 1, 1000 + i) for i in range(0, 300, 3)}
+
+
+def test_large_family_is_split_before_sets_are_compared(spark):
+    rng = np.random.default_rng(7)
+    sets = [np.unique(rng.integers(0, 1 << 63, 300, dtype=np.uint64)) for _ in range(60)]
+    # Each set has a copy with a few other elements; nothing else is alike, though all are in one family.
+    sets += [np.unique(np.concatenate([s[12:], rng.integers(0, 1 << 63, 10, dtype=np.uint64)])) for s in sets]
+    rows = [(i, 0, s.view(np.int64).tolist()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "set_id long, family long, elements array<long>")
+    grouped, _ = _portions(table, 80, 10)
+    portions = {}
+    for row in grouped.select("set_id", "family", "i", "j").collect():
+        portions.setdefault((row.family, row.i, row.j), set()).add(row.set_id)
+    # The pair of the set that all are compared with first is found there.
+    assert len(portions) >= 59 and all(len(p) == 2 and max(p) - min(p) == 60 for p in portions.values())
