@@ -45,12 +45,14 @@ CLASS_GROWTH = 1.5
 DEALS = 8
 # Texts in which a task looks for common shingles at once.
 COUNTED_TOGETHER = 5000
-# Keys that a task gathers before it passes them on, and about how many a group of them has.
-PACKED_KEYS = 1_000_000
-# Bytes of text that have about as many keys.
+# Keys that a task gathers before it passes them on.
+PACKED_KEYS = 500_000
+# Bytes of text whose keys make up a group, about a million.
 TEXT_OF_GROUP = 12_000_000
 # What a packed key consists of: its upper 48 bits and the set's number in its pack.
 PACKED = np.dtype([("high", "<u4"), ("low", "<u2"), ("of", "<u2")])
+# Texts whose sets a task passes on at once; a set takes more room than its text.
+PASSED_TOGETHER = 500
 # Sets whose bit vectors are compared with all others at once.
 COMPARED_TOGETHER = 64
 DESCRIBED = "doc_id long, n_shingles long, set_id long, number long, slot int, first long, packed binary"
@@ -276,7 +278,7 @@ def near_duplicate_groups(
     one_each = stage(one_each, "family-documents")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, PASSED_TOGETHER) for b in batches for at in range(0, len(b), PASSED_TOGETHER)):
             rows = [
                 (set_id, family, elements.view(np.int64))
                 for set_id, family, elements in zip(

@@ -34,7 +34,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a worker remembers; each takes about 330 bytes.
 REMEMBERED = 200_000
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 2_000_000
 # Documents whose words a worker holds at once.
 ENCODED_TOGETHER = 400
 # Words that the tokenizer's model gets in one call.
