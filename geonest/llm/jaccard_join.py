@@ -37,7 +37,7 @@ from geonest.llm.components import components
 from geonest.llm.prefix_tree import linked_groups
 from geonest.llm.shingles import mix, shingle_sets
 from geonest.operators.id_filter import possible_rows
-from geonest.operators.staging import stage
+from geonest.operators.staging import own_folder, stage
 
 # Sets of one size class share their number of blocks; a class ends at 1.5 times its start.
 CLASS_GROWTH = 1.5
@@ -227,6 +227,13 @@ def near_duplicate_groups(
     documents from which on a n-gram counts as common; it changes how much is
     compared at low similarities, not what is found.
     """
+    # Keys and sets together are larger than the texts, so they go as soon as the groups are known.
+    with own_folder(docs.sparkSession, "shingle-sets") as folder:
+        return stage(_groups(docs, words, percent, common_share, largest_family, folder), "near-duplicate-groups")
+
+
+def _groups(docs: DataFrame, words: int, percent: int, common_share: float | None, largest_family: int, folder: str) -> DataFrame:
+    """The result of ``near_duplicate_groups``, which reads tables in ``folder``."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     common = _common_shingles(docs, words, common_share) if common_share else np.empty(0, np.uint64)
@@ -263,7 +270,7 @@ def near_duplicate_groups(
         if keys:
             yield _filled(pack_keys(keys, first, slots))
 
-    rows = stage(docs.mapInArrow(describe, DESCRIBED), "shingle-keys")
+    rows = stage(docs.mapInArrow(describe, DESCRIBED), "shingle-keys", f"{folder}/keys")
     described = rows.where("packed is null").select("doc_id", "n_shingles", "set_id", "number")
 
     known = described.where("doc_id is not null and set_id is not null")
@@ -291,7 +298,7 @@ def near_duplicate_groups(
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["set_id", "family", "elements"])
 
     sets = possible_rows(docs, one_each).join(one_each, "doc_id").select("set_id", "family", "text")
-    sets = stage(sets.mapInArrow(members, "set_id long, family long, elements array<long>"), "family-sets")
+    sets = stage(sets.mapInArrow(members, "set_id long, family long, elements array<long>"), "family-sets", f"{folder}/sets")
     grouped, links = _portions(sets, percent, largest_family)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -323,19 +330,20 @@ def _portions(sets: DataFrame, percent: int, largest: int) -> tuple[DataFrame, D
     large = stage(sets.groupBy("family").agg(F.count("*").alias("n"), F.min("set_id").alias("pivot")).where(F.col("n") > largest), "large-families")
     if large.isEmpty():
         return whole, None
-    small = whole.join(large, "family", "left_anti")
-    pivots = sets.join(large, (sets.set_id == large.pivot) & (sets.family == large.family), "left_semi")
-    pivots = pivots.select("family", F.col("set_id").alias("pivot"), F.col("elements").alias("other"))
+    # There is one large family for ``largest`` sets at most, so these tables are small and the sets stay where they are.
+    small = whole.join(F.broadcast(large), "family", "left_anti")
+    pivots = sets.join(F.broadcast(large), (sets.set_id == large.pivot) & (sets.family == large.family), "left_semi")
+    pivots = stage(pivots.select("family", F.col("set_id").alias("pivot"), F.col("elements").alias("other")), "pivots")
     both = F.size(F.array_intersect("elements", "other"))
     union = F.size("elements") + F.size("other") - both
-    seen = sets.join(pivots, "family").select(
+    measured = sets.join(F.broadcast(pivots), "family").select(
         "family", "set_id", "elements", "pivot", (1 - both / union).alias("distance"), (100 * both >= percent * union).alias("linked")
     )
-    seen = stage(seen, "pivot-distances")
+    seen = stage(measured.drop("elements"), "pivot-distances")
     # Linked members are one group already. One of them can link to an outsider only if it is
     # within the allowed distance of it, so nearly as far from the pivot as the nearest outsider.
     nearest = seen.where("not linked").groupBy("family").agg(F.min("distance").alias("nearest"))
-    rest = seen.join(nearest, "family").where(
+    rest = measured.join(F.broadcast(nearest), "family").where(
         ~F.col("linked") | (F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9)
     )
 
@@ -353,7 +361,8 @@ def _portions(sets: DataFrame, percent: int, largest: int) -> tuple[DataFrame, D
     short = _blocks(stage(short, "parity-bits"), ["family", "class"], 4 * largest).groupBy("family", "class", "i", "j")
     near = short.applyInArrow(lambda sets: sets_that_may_link(sets, percent), "a long, b long")
     smaller = components(near).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    rest = _blocks(rest.select("set_id", "elements").join(smaller, "set_id"), ["family"], largest)
+    rest = possible_rows(rest.select("set_id", "elements"), smaller, "set_id").join(smaller, "set_id")
+    rest = _blocks(rest, ["family"], largest)
     rest = rest.select("set_id", "family", "elements", "i", "j")
     links = seen.where("linked").select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
     return small.unionByName(rest), links

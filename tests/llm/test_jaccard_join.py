@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import pyarrow.parquet as pq
 import pytest
 
 from geonest.llm.jaccard_join import _portions, near_duplicate_groups, pack_keys, sets_that_meet
 from geonest.llm.prefix_tree import PrefixTree
 from geonest.llm.shingles import shingle_sets
+from geonest.operators.staging import stage
+from geonest.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, n_shingles int, component_id string"
 
@@ -127,3 +131,20 @@ def test_large_family_is_split_before_sets_are_compared(spark):
         portions.setdefault((row.family, row.i, row.j), set()).add(row.set_id)
     # The pair of the set that all are compared with first is found there.
     assert len(portions) >= 59 and all(len(p) == 2 and max(p) - min(p) == 60 for p in portions.values())
+
+
+def test_keys_and_sets_are_gone_when_groups_are_known(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e {i // 2}") for i in range(8)], "doc_id long, text string")
+    runs = Path(run_dir(spark, "x").removeprefix("file:")).parent
+    before = set(runs.glob("*"))
+    found = near_duplicate_groups(docs, 3)
+    left = [path.name for path in set(runs.glob("*")) - before]
+    assert left and not [name for name in left if name.startswith(("shingle-", "family-sets"))]
+    assert sorted(r.component_id for r in found.collect()) == [0, 0, 2, 2, 4, 4, 6, 6]
+
+
+def test_staged_tables_use_zstandard(spark):
+    folder = run_dir(spark, "codec")
+    stage(spark.range(5), "codec", folder)
+    file = next(Path(folder.removeprefix("file:")).glob("*.parquet"))
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
